@@ -295,3 +295,74 @@ def review_language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct("google_id").alias("companies"),
     ).withColumn("share", F.col("reviews") / total)
+
+
+# --- linkage ---------------------------------------------------------------------
+
+from haulstat.functions.keys import token_sorted  # noqa: E402
+from haulstat.operators import linkage  # noqa: E402
+
+
+def _link_inputs(spark: SparkSession, sf_dir: str):
+    return read_table(spark, sf_dir, T.SNAPSHOTS), read_table(spark, sf_dir, T.PROFILES)
+
+
+def build_match_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    snapshots, profiles = _link_inputs(spark, sf_dir)
+    return linkage.build_match_keys(profiles, snapshots)
+
+
+def token_sort_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return build_match_keys(spark, sf_dir).withColumn("sorted_key", token_sorted("match_key"))
+
+
+def join_on_phone(spark: SparkSession, sf_dir: str) -> DataFrame:
+    snapshots, profiles = _link_inputs(spark, sf_dir)
+    return linkage.join_on_phone(snapshots, profiles).select(
+        F.col("l.usdot_num").alias("usdot_num"),
+        F.col("r.google_id").alias("google_id"),
+        "treated_phone",
+        F.col("l.company_name").alias("company_name"),
+        F.col("r.name").alias("name"),
+    )
+
+
+def score_candidate_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    snapshots, profiles = _link_inputs(spark, sf_dir)
+    return linkage.score_candidate_pairs(linkage.join_on_phone(snapshots, profiles))
+
+
+def best_row_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return linkage.best_row_per_key(score_candidate_pairs(spark, sf_dir))
+
+
+def fuzzy_best_match(spark: SparkSession, sf_dir: str) -> DataFrame:
+    snapshots, profiles = _link_inputs(spark, sf_dir)
+    matched = linkage.fuzzy_best_match(
+        linkage.snapshot_keys(snapshots), linkage.profile_keys(profiles), "google_id", threshold=70, k=1
+    )
+    return matched.select(
+        "usdot_num",
+        "snapshot_date",
+        F.col("r_google_id").alias("google_id"),
+        F.col("match_key").alias("left_key"),
+        "right_key",
+        "match_score",
+        "match_rank",
+    )
+
+
+def crosswalk_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact crosswalk, computed but not stored."""
+    snapshots, profiles = _link_inputs(spark, sf_dir)
+    return linkage.company_crosswalk(snapshots, profiles, 73)
+
+
+def crosswalk_blocked(spark: SparkSession, sf_dir: str) -> DataFrame:
+    snapshots, profiles = _link_inputs(spark, sf_dir)
+    return linkage.crosswalk_blocked(snapshots, profiles, 73)
+
+
+def crosswalk_blocked_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Side output of the blocked crosswalk: its recall against the exact crosswalk."""
+    return linkage.recall(crosswalk_blocked(spark, sf_dir), crosswalk_table(spark, sf_dir), ["google_id", "usdot_num"])
