@@ -366,3 +366,36 @@ def crosswalk_blocked(spark: SparkSession, sf_dir: str) -> DataFrame:
 def crosswalk_blocked_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Side output of the blocked crosswalk: its recall against the exact crosswalk."""
     return linkage.recall(crosswalk_blocked(spark, sf_dir), crosswalk_table(spark, sf_dir), ["google_id", "usdot_num"])
+
+
+from haulstat.operators import graph  # noqa: E402
+
+
+def phone_and_fuzzy_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return linkage.phone_and_fuzzy_links(join_on_phone(spark, sf_dir), crosswalk_table(spark, sf_dir))
+
+
+def company_entity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    profiles = read_table(spark, sf_dir, T.PROFILES)
+    carriers = (
+        read_table(spark, sf_dir, T.REGISTRY).select("usdot_num")
+        .unionByName(read_table(spark, sf_dir, T.SNAPSHOTS).select("usdot_num"))
+    )
+    g_label = F.concat(F.lit("g:"), F.col("google_id"))
+    c_label = F.concat(F.lit("c:"), F.col("usdot_num").cast("string"))
+    nodes = profiles.where(F.col("google_id").isNotNull()).select(g_label.alias("node")).unionByName(
+        carriers.where(F.col("usdot_num").isNotNull()).select(c_label.alias("node"))
+    )
+    links = phone_and_fuzzy_crosswalk(spark, sf_dir)
+    edges = links.select(c_label.alias("src"), g_label.alias("dst"))
+    comps = graph.connected_components(nodes, edges)
+    return comps.select(
+        F.substring_index("node", ":", 1).alias("node_type"),
+        F.expr("substring(node, 3)").alias("node_id"),
+        F.col("component").alias("entity_id"),
+        F.col("component_size").alias("entity_size"),
+    )
+
+
+def complaints_per_google_company(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return linkage.complaints_per_company(crosswalk_table(spark, sf_dir), read_table(spark, sf_dir, T.COMPLAINTS))
