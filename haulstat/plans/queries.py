@@ -399,3 +399,72 @@ def company_entity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def complaints_per_google_company(spark: SparkSession, sf_dir: str) -> DataFrame:
     return linkage.complaints_per_company(crosswalk_table(spark, sf_dir), read_table(spark, sf_dir, T.COMPLAINTS))
+
+
+# --- sketches, classifiers, terms ------------------------------------------------------
+
+from haulstat.operators import classify, sketches, terms  # noqa: E402
+
+
+def approx_distinct_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    reviews = read_table(spark, sf_dir, T.REVIEWS)
+    return sketches.approx_distinct_per_group(
+        reviews, "google_id", {"approx_reviewers": "author_id", "approx_reviews": "review_id"}
+    )
+
+
+def approx_top_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(read_table(spark, sf_dir, T.REVIEWS), "google_id", share=0.01, error=0.005)
+
+
+def classify_chunked(spark: SparkSession, sf_dir: str) -> DataFrame:
+    reviews = read_table(spark, sf_dir, T.REVIEWS).select("review_id", "review_text")
+    return classify.classify_chunked(reviews, classify.punctuation_model)
+
+
+def review_star_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    lexicon, intensifiers, stop_words = _word_lists(spark, sf_dir)
+    return classify.star_classifier(read_table(spark, sf_dir, T.REVIEWS), lexicon, intensifiers, stop_words)
+
+
+def complaint_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return terms.term_counts(
+        read_table(spark, sf_dir, T.COMPLAINTS), "complaint_id", "description", read_table(spark, sf_dir, T.STOP_WORDS)
+    )
+
+
+# --- stored jobs -------------------------------------------------------------------
+
+from haulstat.plans import jobs  # noqa: E402
+from haulstat.sources import sinks  # noqa: E402
+from haulstat.sources.session import output_root  # noqa: E402
+
+
+def company_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the ranking job into ``<warehouse>/haulstat/company_ranking``."""
+    return jobs.company_ranking_job(
+        spark, T.table_path(sf_dir, T.PROFILES), T.table_path(sf_dir, T.REVIEWS), f"{output_root(spark)}/company_ranking"
+    )
+
+
+def company_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return jobs.company_crosswalk_job(
+        spark, T.table_path(sf_dir, T.SNAPSHOTS), T.table_path(sf_dir, T.PROFILES), f"{output_root(spark)}/company_crosswalk"
+    )
+
+
+def company_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return jobs.company_sentiment_job(
+        spark,
+        T.table_path(sf_dir, T.REVIEWS),
+        T.table_path(sf_dir, T.LEXICON),
+        T.table_path(sf_dir, T.INTENSIFIERS),
+        f"{output_root(spark)}/company_sentiment",
+    )
+
+
+def overwrite_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the registry, then its projection, to the same table; read back the second."""
+    registry = read_table(spark, sf_dir, T.REGISTRY)
+    sinks.overwrite_table(registry, "carrier_registry_current")
+    return sinks.overwrite_table(registry.select("usdot_num", "legal_name", "phy_state"), "carrier_registry_current")
