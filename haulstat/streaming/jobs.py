@@ -103,16 +103,17 @@ def complaint_stream_counts(complaints: DataFrame, output: str, checkpoint: str)
     return complaints.sparkSession.read.parquet(output)
 
 
-def _first_arrival(schema: str):
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values("scraped_at", kind="stable").head(1)
-        state.update((True,))
-        yield first
+# Rows cross into Python as JSON text: pandas would turn NaN into NULL on the way back.
+_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "allowNonNumericNumbers": "true"}
 
-    return emit
+
+def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.sort_values("scraped_at", kind="stable").head(1)
+    state.update((True,))
+    yield first[["row"]]
 
 
 def review_stream_dedup(reviews: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -122,15 +123,17 @@ def review_stream_dedup(reviews: DataFrame, output: str, checkpoint: str) -> Dat
     append-only file sink, whose commit log makes a restart emit nothing twice.
     """
     schema = reviews.schema
-    deduped = reviews.groupBy("review_id").applyInPandasWithState(
-        _first_arrival(schema.simpleString()),
-        outputStructType=schema,
+    packed = reviews.select("review_id", "scraped_at", F.to_json(F.struct(*reviews.columns), _JSON).alias("row"))
+    deduped = packed.groupBy("review_id").applyInPandasWithState(
+        _first_arrival,
+        outputStructType="row string",
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    unpacked = deduped.select(F.from_json("row", schema, _JSON).alias("r")).select("r.*")
     q = (
-        deduped.writeStream.format("parquet")
+        unpacked.writeStream.format("parquet")
         .outputMode("append")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
@@ -139,5 +142,3 @@ def review_stream_dedup(reviews: DataFrame, output: str, checkpoint: str) -> Dat
     )
     q.awaitTermination()
     return reviews.sparkSession.read.schema(schema).parquet(output)
-
-
