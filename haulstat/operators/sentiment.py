@@ -25,6 +25,18 @@ MAX_LOOKUP_ENTRIES = 1_000_000
 NEGATORS = ("no", "not", "never")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    Scoring text is CPU-bound; a small table stored as a few large files would
+    otherwise be scored by a few tasks.  Large inputs are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _fits(df: DataFrame, limit: int = MAX_LOOKUP_ENTRIES) -> bool:
     return df.limit(limit + 1).count() <= limit
 
@@ -71,26 +83,35 @@ def graded_hits(tokens: Column, lexicon: Column, intensifiers: Column) -> Column
     """Value of every lexicon hit among ``tokens`` (a column reference), in order.
 
     ``lexicon`` and ``intensifiers`` are map columns.  See
-    :func:`with_review_polarity` for the rules.
+    :func:`with_review_polarity` for the rules.  Each token is looked up once:
+    the first pass stores the lookups in a struct per token, the second
+    combines them.
     """
 
-    def value(tok: Column, i: Column) -> Column:
-        hit = F.try_element_at(lexicon, tok)
+    def facts(tok: Column, i: Column) -> Column:
         prev = F.coalesce(F.get(tokens, i - 1), F.lit(""))
-        prev2 = F.coalesce(F.get(tokens, i - 2), F.lit(""))
-        nxt = F.coalesce(F.get(tokens, i + 1), F.lit(""))
-        inten = F.try_element_at(intensifiers, prev)
-        negated = F.when(inten.isNotNull(), _is_negator(prev2)).otherwise(_is_negator(prev))
+        return F.struct(
+            F.try_element_at(lexicon, tok).alias("hit"),
+            F.try_element_at(intensifiers, prev).alias("inten"),
+            _is_negator(prev).alias("neg1"),
+            _is_negator(F.coalesce(F.get(tokens, i - 2), F.lit(""))).alias("neg2"),
+            F.coalesce(F.get(tokens, i + 1) == "!", F.lit(False)).alias("bang"),
+        )
+
+    def value(f: Column) -> Column:
+        hit, inten = f.getField("hit"), f.getField("inten")
+        negated = F.when(inten.isNotNull(), f.getField("neg2")).otherwise(f.getField("neg1"))
         scaled = (
             F.when(inten.isNull() & ~negated, hit)
             .when(inten.isNull(), hit * -0.5)
             .when(~negated, hit * inten)
             .otherwise(hit / inten * -0.5)
         )
-        shouted = F.when(nxt == "!", scaled * 1.25).otherwise(scaled)
-        return F.when(hit.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), shouted)))
+        shouted = F.when(f.getField("bang"), scaled * 1.25).otherwise(scaled)
+        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), shouted))
 
-    return F.filter(F.transform(tokens, value), lambda v: v.isNotNull())
+    found = F.filter(F.transform(tokens, facts), lambda f: f.getField("hit").isNotNull())
+    return F.transform(found, value)
 
 
 def mean_of_hits(text: Column, hits: Column) -> Column:
@@ -216,7 +237,7 @@ def with_review_polarity(
     """
     if _fits(lexicon) and _fits(intensifiers):
         return (
-            df.withColumns(
+            spread(df).withColumns(
                 {
                     "_toks": word_and_bang_tokens(text),
                     "_lex": english_lexicon_map(lexicon),
@@ -235,7 +256,7 @@ def with_language(df: DataFrame, stop_words: DataFrame, text: str = "review_text
     if _fits(stop_words):
         langs = stop_word_languages(F.col("_toks"), F.col("_sw"))
         return (
-            df.withColumns({"_toks": word_tokens(text), "_sw": stop_word_map(stop_words)})
+            spread(df).withColumns({"_toks": word_tokens(text), "_sw": stop_word_map(stop_words)})
             .withColumn("_langs", langs)
             .drop("_toks", "_sw")
             .withColumn(out, detected_language_expr(F.col(text), F.col("_langs")))
@@ -261,7 +282,7 @@ def with_sign_polarity(
     if _fits(lexicon):
         hits = sign_hits(F.col(text), F.col(lang), F.col("_signs"))
         return (
-            df.withColumn("_signs", lexicon_sign_map(lexicon))
+            spread(df).withColumn("_signs", lexicon_sign_map(lexicon))
             .withColumn("_hits", hits)
             .drop("_signs")
             .withColumn(out, sign_polarity_expr(F.col(text), F.col(lang), F.col("_hits"), no_hit))
