@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulstat.functions.numeric import bayesian_average, nan_to_null
+from haulstat.sources.session import materialize
 
 PROFILE_COLUMNS = ["google_id", "name", "type", "category", "us_state", "city"]
 RANKING_COLUMNS = PROFILE_COLUMNS + ["rating", "number_of_reviews", "bayesian_average"]
@@ -53,18 +54,23 @@ def with_bayesian_average(
     count: str = "number_of_reviews",
     out: str = "bayesian_average",
 ) -> DataFrame:
-    """Add ``out`` = Bayesian average of ``rating`` over ``count`` with table-wide priors."""
+    """Add ``out`` = Bayesian average of ``rating`` over ``count`` with table-wide priors.
+
+    ``rated`` is read twice (priors, then scores), so callers pass a
+    materialized company-grain table rather than a plan over raw reviews.
+    """
     priors = global_priors(rated, rating, count).select(
         F.struct("prior_rating", "prior_count").alias("p")
     ).scalar()
-    m = priors.getField("prior_rating")
-    c = priors.getField("prior_count")
-    return rated.withColumn(out, bayesian_average(c, m, F.col(count), F.col(rating)))
+    with_priors = rated.withColumn("_priors", priors)
+    m = F.col("_priors.prior_rating")
+    c = F.col("_priors.prior_count")
+    return with_priors.withColumn(out, bayesian_average(c, m, F.col(count), F.col(rating))).drop("_priors")
 
 
 def company_ranking(profiles: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviewed companies with their Bayesian score, best first (NULL scores last)."""
-    joined = join_review_rollup(profiles, review_rollup(reviews))
+    joined = materialize(join_review_rollup(profiles, review_rollup(reviews)))
     return with_bayesian_average(joined).select(*RANKING_COLUMNS)
 
 
@@ -75,7 +81,7 @@ def sorted_ranking(ranking: DataFrame) -> DataFrame:
 
 def rollup_with_bayesian(reviews: DataFrame) -> DataFrame:
     """Bayesian score per reviewed google_id with priors over all companies (no profile join)."""
-    rollup = review_rollup(reviews).where(F.col("google_id").isNotNull())
+    rollup = materialize(review_rollup(reviews).where(F.col("google_id").isNotNull()))
     return with_bayesian_average(rollup).select("google_id", "rating", "number_of_reviews", "bayesian_average")
 
 

@@ -331,26 +331,84 @@ def score_rollup(scored: DataFrame, score: str, key: str = "google_id") -> DataF
 
 
 def smoothed_sentiment(rollup: DataFrame) -> DataFrame:
-    """Add ``sentiment_average`` shrinking each mean toward the table-wide prior."""
+    """Add ``sentiment_average`` shrinking each mean toward the table-wide prior.
+
+    The company-grain rollup is materialized first: the priors read it, and
+    recomputing it would score every review again.
+    """
+    rollup = materialize(rollup)
     priors = rollup.select(
         F.struct(
             F.avg("avg_sentiment_score").alias("m"),
             F.avg(F.col("num_evaluations").cast("double")).alias("c"),
         )
     ).scalar()
-    return rollup.withColumn(
+    with_priors = rollup.withColumn("_priors", priors)
+    return with_priors.withColumn(
         "sentiment_average",
-        bayesian_average(priors.getField("c"), priors.getField("m"), F.col("num_evaluations"), F.col("avg_sentiment_score")),
+        bayesian_average(F.col("_priors.c"), F.col("_priors.m"), F.col("num_evaluations"), F.col("avg_sentiment_score")),
+    ).drop("_priors")
+
+
+def _neighbour_tokens(text: Column) -> Column:
+    """Array of (tok, prev, prev2, next) structs built from shifted copies of the token array."""
+    toks = word_and_bang_tokens(text)
+    n = F.size(toks)
+    empty = F.array(F.lit(""))
+    prev = F.concat(empty, F.slice(toks, 1, F.greatest(n - 1, F.lit(0))))
+    prev2 = F.concat(empty, empty, F.slice(toks, 1, F.greatest(n - 2, F.lit(0))))
+    nxt = F.concat(F.slice(toks, 2, F.greatest(n - 1, F.lit(0))), empty)
+    return F.arrays_zip(toks.alias("tok"), prev.alias("prev"), prev2.alias("prev2"), nxt.alias("next"))
+
+
+def graded_hit_rows(df: DataFrame, keys: list[str], lexicon: DataFrame, intensifiers: DataFrame, text: str = "review_text") -> DataFrame:
+    """One row per lexicon hit: ``keys`` plus the hit's value ``v`` under the graded rules.
+
+    Tokens are exploded with their neighbours and joined to the English
+    lexicon and the intensifiers; both lists are broadcast when they fit the
+    lookup bound, else joined by shuffle.  Everything stays in generated code.
+    """
+    toks = df.select(*keys, F.explode(_neighbour_tokens(F.col(text))).alias("t")).select(
+        *keys, "t.tok", "t.prev", "t.prev2", "t.next"
     )
+    lex = lexicon.where(F.col("lang") == "en").select(F.col("word").alias("tok"), "polarity").dropDuplicates(["tok"])
+    ints = intensifiers.select(F.col("word").alias("prev"), "intensity").dropDuplicates(["prev"])
+    lex = F.broadcast(lex) if _fits(lexicon) else lex
+    ints = F.broadcast(ints) if _fits(intensifiers) else ints
+    hits = toks.join(lex, "tok").join(ints, "prev", "left")
+    inten, hit = F.col("intensity"), F.col("polarity")
+    negated = F.when(inten.isNotNull(), _is_negator(F.col("prev2"))).otherwise(_is_negator(F.col("prev")))
+    scaled = (
+        F.when(inten.isNull() & ~negated, hit)
+        .when(inten.isNull(), hit * -0.5)
+        .when(~negated, hit * inten)
+        .otherwise(hit / inten * -0.5)
+    )
+    shouted = F.when(F.col("next") == "!", scaled * 1.25).otherwise(scaled)
+    return hits.select(*keys, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), shouted)).alias("v"))
 
 
 def company_sentiment(reviews: DataFrame, lexicon: DataFrame, intensifiers: DataFrame) -> DataFrame:
-    """Graded polarity of each review with text, rolled up and smoothed per company."""
+    """Graded polarity of each review with text, rolled up and smoothed per company.
+
+    A review's score is the mean of its hits, 0.0 without hits, so a company's
+    mean score is (sum over its reviews of their hit means) / (its reviews with
+    text).  The hit means come from :func:`graded_hit_rows` grouped by a
+    per-row id; the review counts from one aggregation of the reviews; the two
+    meet at company grain.  No review-grain join is needed.
+    """
     texts = reviews.where(has_text("review_text") & F.col("google_id").isNotNull()).select("google_id", "review_text")
-    scored = with_review_polarity(texts, lexicon, intensifiers)
-    return smoothed_sentiment(score_rollup(scored, "polarity")).select(
-        "google_id", "avg_sentiment_score", "num_evaluations", "sentiment_average"
+    counted = texts.groupBy("google_id").agg(F.count(F.lit(1)).alias("num_evaluations"))
+    rows = spread(texts).withColumn("_rid", F.monotonically_increasing_id())
+    hits = graded_hit_rows(rows, ["_rid", "google_id"], lexicon, intensifiers)
+    per_review = hits.groupBy("_rid", "google_id").agg(F.avg("v").alias("_mean"))
+    per_company = per_review.groupBy("google_id").agg(F.sum("_mean").alias("_sum"))
+    rollup = counted.join(per_company, "google_id", "left").select(
+        "google_id",
+        (F.coalesce(F.col("_sum"), F.lit(0.0)) / F.col("num_evaluations")).alias("avg_sentiment_score"),
+        "num_evaluations",
     )
+    return smoothed_sentiment(rollup).select("google_id", "avg_sentiment_score", "num_evaluations", "sentiment_average")
 
 
 def company_sentiment_combined(

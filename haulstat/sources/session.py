@@ -38,7 +38,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/haulstat-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df``: write it once as Parquet under the shared checkpoint folder and read it back.
+
+    Unlike an eager ``checkpoint()`` of an unpersisted frame, which computes it
+    once to count and again to save, this computes ``df`` exactly once; a lost
+    executor afterwards re-reads files instead of recomputing the plan.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
