@@ -350,9 +350,8 @@ def smoothed_sentiment(rollup: DataFrame) -> DataFrame:
     ).drop("_priors")
 
 
-def _neighbour_tokens(text: Column) -> Column:
-    """Array of (tok, prev, prev2, next) structs built from shifted copies of the token array."""
-    toks = word_and_bang_tokens(text)
+def _neighbour_tokens(toks: Column) -> Column:
+    """Array of (tok, prev, prev2, next) structs built from shifted copies of ``toks`` (a column reference)."""
     n = F.size(toks)
     empty = F.array(F.lit(""))
     prev = F.concat(empty, F.slice(toks, 1, F.greatest(n - 1, F.lit(0))))
@@ -368,7 +367,8 @@ def graded_hit_rows(df: DataFrame, keys: list[str], lexicon: DataFrame, intensif
     lexicon and the intensifiers; both lists are broadcast when they fit the
     lookup bound, else joined by shuffle.  Everything stays in generated code.
     """
-    toks = df.select(*keys, F.explode(_neighbour_tokens(F.col(text))).alias("t")).select(
+    tokenized = df.select(*keys, word_and_bang_tokens(text).alias("_toks"))
+    toks = tokenized.select(*keys, F.explode(_neighbour_tokens(F.col("_toks"))).alias("t")).select(
         *keys, "t.tok", "t.prev", "t.prev2", "t.next"
     )
     lex = lexicon.where(F.col("lang") == "en").select(F.col("word").alias("tok"), "polarity").dropDuplicates(["tok"])
