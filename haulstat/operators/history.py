@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulstat.operators.ordering import with_position
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
     """One row per key: all columns of its row with the greatest ``order`` value.
@@ -46,20 +48,34 @@ def validity_history(
     Consecutive snapshots (by ``date``) with null-safe-equal attributes form one
     version; a version that recurs after a different one starts a new row.
     ``valid_to`` is the first date of the next version, NULL for the current one.
+
+    Snapshots are numbered in one global (key, date) order by a distributed
+    sort, so each snapshot finds its predecessor by an equi-join on position - 1
+    and each version start its successor the same way.  No key's snapshots are
+    ever gathered into one task, however many a key has.
     """
     attrs = list(attributes)
     snaps = df.select(key, date, *attrs).dropDuplicates([key, date])
-    w = Window.partitionBy(key).orderBy(date)
-    same_as_prev = F.lit(True)
+    numbered = with_position(snaps, [F.asc(key), F.asc(date)], "_pos")
+    prev = numbered.select(
+        (F.col("_pos") + 1).alias("_pos"),
+        F.col(key).alias("_prev_key"),
+        *[F.col(a).alias(f"_prev_{a}") for a in attrs],
+    )
+    joined = numbered.join(prev, "_pos", "left")
+    same = F.coalesce(F.col("_prev_key") == F.col(key), F.lit(False))
     for a in attrs:
-        same_as_prev = same_as_prev & F.col(a).eqNullSafe(F.lag(a).over(w))
-    starts = snaps.withColumn("_start", F.lag(date).over(w).isNull() | ~same_as_prev).where("_start")
-    nxt = Window.partitionBy(key).orderBy(date)
-    return starts.select(
+        same = same & F.col(a).eqNullSafe(F.col(f"_prev_{a}"))
+    starts = joined.where(~same).select(key, date, *attrs)
+    ordered = with_position(starts, [F.asc(key), F.asc(date)], "_pos")
+    following = ordered.select((F.col("_pos") - 1).alias("_pos"), F.col(key).alias("_next_key"), F.col(date).alias("_next_date"))
+    versions = ordered.join(following, "_pos", "left")
+    valid_to = F.when(F.col("_next_key") == F.col(key), F.col("_next_date"))
+    return versions.select(
         key,
         *attrs,
         F.col(date).alias("valid_from"),
-        F.lead(date).over(nxt).alias("valid_to"),
+        valid_to.alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

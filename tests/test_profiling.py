@@ -104,3 +104,31 @@ def test_misra_gries_error_bound_with_small_capacity(spark):
     assert "hot" in got
     for key, est in got.items():
         assert abs(est - exact[key]) <= n / (cap + 1)
+
+
+def test_validity_history_hot_key_and_recurring_versions(spark):
+    import datetime as dt
+
+    from haulstat.operators import history
+
+    # Made-up snapshots: carrier 1 holds most rows; names recur; NULL phones compare equal.
+    day = dt.date(2020, 1, 1)
+    names = ["A", "A", "B", "B", "A", "A", "A", "C"]
+    rows = []
+    for i in range(400):
+        rows.append((1, day + dt.timedelta(days=i), names[(i // 7) % len(names)], None))
+    rows += [(2, day, "X", "1"), (2, day + dt.timedelta(days=3), "X", "1"), (3, day, None, None)]
+    rows += rows[:5]  # repeated snapshot rows
+    df = spark.createDataFrame(rows, "usdot_num bigint, snapshot_date date, company_name string, phone_number string")
+    got = sorted(
+        (r.usdot_num, r.valid_from, r.valid_to, r.company_name, r.is_current)
+        for r in history.validity_history(df, "usdot_num", "snapshot_date", ["company_name", "phone_number"]).collect()
+    )
+    want = []
+    for key in (1, 2, 3):
+        snaps = sorted({(d, n, p) for k, d, n, p in rows if k == key})
+        starts = [s for i, s in enumerate(snaps) if i == 0 or s[1:] != snaps[i - 1][1:]]
+        for i, (d, n, p) in enumerate(starts):
+            nxt = starts[i + 1][0] if i + 1 < len(starts) else None
+            want.append((key, d, nxt, n, nxt is None))
+    assert got == sorted(want)
