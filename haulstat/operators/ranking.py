@@ -205,3 +205,21 @@ def busiest_company_locality(profiles: DataFrame, reviews: DataFrame) -> DataFra
         .limit(1)
         .select("us_state", "city")
     )
+
+
+def rating_drift(reviews: DataFrame) -> DataFrame:
+    """Per company and UTC month of scraping: mean company rating (NaN skipped), largest review count, rows.
+
+    ``rating`` and ``reviews`` are company-level values as of each scrape, so
+    their path over scrape months shows how a company's standing moves.  One
+    aggregation, combined map-side.
+    """
+    return (
+        reviews.where(F.col("google_id").isNotNull())
+        .groupBy("google_id", F.trunc(F.to_date("scraped_at"), "month").alias("month"))
+        .agg(
+            F.avg(nan_to_null("rating")).alias("rating"),
+            F.max("reviews").alias("number_of_reviews"),
+            F.count(F.lit(1)).alias("review_rows"),
+        )
+    )

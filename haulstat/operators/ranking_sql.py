@@ -81,3 +81,10 @@ SELECT * FROM (
   FROM ({FILTER_LOCALITY_SQL}) f WHERE bayesian_average IS NOT NULL) t
 WHERE rank <= 10
 """
+
+COMPANY_RATING_DRIFT_SQL = """
+SELECT google_id, CAST(date_trunc('month', CAST(scraped_at AS DATE)) AS DATE) AS month,
+       avg(CASE WHEN isnan(rating) THEN NULL ELSE rating END) AS rating,
+       max(reviews) AS number_of_reviews, count(*) AS review_rows
+FROM customer_reviews WHERE google_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -64,6 +64,10 @@ def sort_by_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ordering.with_position(ranking_table(spark, sf_dir), order, "position", "bigint")
 
 
+def company_rating_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ranking.rating_drift(read_table(spark, sf_dir, T.REVIEWS))
+
+
 def project_rename(spark: SparkSession, sf_dir: str) -> DataFrame:
     reviews = read_table(spark, sf_dir, T.REVIEWS)
     return reviews.select(

@@ -21,6 +21,7 @@ CASES = [
     ("project_rename", S.PROJECT_RENAME_SQL),
     ("filter_locality", S.FILTER_LOCALITY_SQL),
     ("locality_top_companies", S.LOCALITY_TOP_COMPANIES_SQL),
+    ("company_rating_drift", S.COMPANY_RATING_DRIFT_SQL),
 ]
 
 
