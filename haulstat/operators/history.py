@@ -109,3 +109,50 @@ def carrier_overview(
             F.coalesce(F.col("complaints"), F.lit(0)).cast("bigint").alias("complaints"),
         )
     )
+
+
+def _rate(num: str, den: str):
+    return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
+
+
+def safety_trend(safety: DataFrame) -> DataFrame:
+    """Change of each carrier's out-of-service rates between consecutive safety updates.
+
+    One row per update that has an earlier update of the same carrier:
+    vehicle and driver out-of-service rates (oos / inspections, NULL without
+    inspections) before and after, their changes, and ``worsening`` when either
+    rate rose.  Updates are paired through one global (usdot_num, updated_at)
+    numbering, so a carrier with very many updates is never gathered into one
+    task.  Exact repeats of an update are read once.
+    """
+    cols = ["usdot_num", "updated_at", "vehicle_inspections", "vehicle_oos", "driver_inspections", "driver_oos"]
+    updates = safety.select(*cols).dropDuplicates(["usdot_num", "updated_at"])
+    rated = updates.select(
+        "usdot_num",
+        "updated_at",
+        _rate("vehicle_oos", "vehicle_inspections").alias("vehicle_oos_rate"),
+        _rate("driver_oos", "driver_inspections").alias("driver_oos_rate"),
+    )
+    numbered = with_position(rated, [F.asc("usdot_num"), F.asc("updated_at")], "_pos")
+    prev = numbered.select(
+        (F.col("_pos") + 1).alias("_pos"),
+        F.col("usdot_num").alias("_prev_key"),
+        F.col("updated_at").alias("previous_updated_at"),
+        F.col("vehicle_oos_rate").alias("previous_vehicle_oos_rate"),
+        F.col("driver_oos_rate").alias("previous_driver_oos_rate"),
+    )
+    paired = numbered.join(prev, "_pos").where(F.col("_prev_key") == F.col("usdot_num"))
+    vehicle_change = F.col("vehicle_oos_rate") - F.col("previous_vehicle_oos_rate")
+    driver_change = F.col("driver_oos_rate") - F.col("previous_driver_oos_rate")
+    return paired.select(
+        "usdot_num",
+        "previous_updated_at",
+        "updated_at",
+        "previous_vehicle_oos_rate",
+        "vehicle_oos_rate",
+        vehicle_change.alias("vehicle_oos_change"),
+        "previous_driver_oos_rate",
+        "driver_oos_rate",
+        driver_change.alias("driver_oos_change"),
+        F.coalesce((vehicle_change > 0) | (driver_change > 0), F.lit(False)).alias("worsening"),
+    )

@@ -134,3 +134,16 @@ SELECT term, count(*) AS occurrences, count(DISTINCT complaint_id) AS complaints
 FROM t WHERE length(term) > 1 AND term NOT IN (SELECT word FROM stop_words WHERE lang = 'en')
 GROUP BY term
 """
+
+CARRIER_SAFETY_TREND_SQL = """
+WITH u AS (SELECT DISTINCT ON (usdot_num, updated_at) usdot_num, updated_at,
+                  CASE WHEN vehicle_inspections <> 0 THEN vehicle_oos / vehicle_inspections END AS v,
+                  CASE WHEN driver_inspections <> 0 THEN driver_oos / driver_inspections END AS d
+           FROM carrier_safety),
+     p AS (SELECT *, lag(updated_at) OVER w AS pu, lag(v) OVER w AS pv, lag(d) OVER w AS pd
+           FROM u WINDOW w AS (PARTITION BY usdot_num ORDER BY updated_at))
+SELECT usdot_num, pu AS previous_updated_at, updated_at, pv AS previous_vehicle_oos_rate, v AS vehicle_oos_rate,
+       v - pv AS vehicle_oos_change, pd AS previous_driver_oos_rate, d AS driver_oos_rate, d - pd AS driver_oos_change,
+       coalesce((v - pv) > 0 OR (d - pd) > 0, false) AS worsening
+FROM p WHERE pu IS NOT NULL
+"""

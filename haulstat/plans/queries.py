@@ -127,6 +127,10 @@ def carrier_snapshot_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def carrier_safety_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return history.safety_trend(read_table(spark, sf_dir, T.SAFETY))
+
+
 def carrier_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.carrier_overview(
         read_table(spark, sf_dir, T.REGISTRY),

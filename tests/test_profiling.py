@@ -30,6 +30,7 @@ CASES = [
     ("overwrite_table", S.OVERWRITE_TABLE_SQL),
     ("head_rows", S.HEAD_ROWS_SQL),
     ("complaint_term_counts", S.COMPLAINT_TERM_COUNTS_SQL),
+    ("carrier_safety_trend", S.CARRIER_SAFETY_TREND_SQL),
 ]
 
 
