@@ -120,13 +120,18 @@ def _python_graded(text, lex, ints):
     return sum(vals) / len(vals) if vals else 0.0
 
 
-def test_graded_matches_python_on_real_reviews(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_graded_matches_python_on_real_reviews(spark, folder):
+    from .conftest import data_dir
+
+    sf001 = data_dir(folder)
     got = Q.review_polarity(spark, sf001)
     lex = {r.word: r.polarity for r in spark.read.parquet(f"{sf001}/sentiment_lexicon.parquet").where("lang='en'").collect()}
     ints = {r.word: r.intensity for r in spark.read.parquet(f"{sf001}/intensifier_words.parquet").collect()}
     texts = spark.read.parquet(f"{sf001}/customer_reviews.parquet").select("review_id", "review_text").collect()
-    want = sorted((r.review_id, _python_graded(r.review_text, lex, ints)) for r in texts)
-    have = sorted((r.review_id, r.polarity) for r in got.collect())
+    key = lambda t: (t[0], t[1] is None, t[1] or 0.0)
+    want = sorted(((r.review_id, _python_graded(r.review_text, lex, ints)) for r in texts), key=key)
+    have = sorted(((r.review_id, r.polarity) for r in got.collect()), key=key)
     assert len(want) == len(have)
     for (ka, a), (kb, b) in zip(want, have):
         assert ka == kb
@@ -142,3 +147,54 @@ def test_join_path_matches_map_path(spark, sf001, monkeypatch):
     rnd = lambda s: {tuple(round(x, 9) if isinstance(x, float) else x for x in t) for t in s}
     assert rnd(fast) == rnd(slow)
     assert rnd(fast_lang) == rnd(slow_lang)
+
+
+def _python_tokens(text):
+    return re.findall(r"(?:[^\W_]|')+", text.lower()) if text else []
+
+
+def _python_language(text, stop):
+    if text is None or text == "":
+        return None
+    counts = {}
+    for t in _python_tokens(text):
+        for lang in stop.get(t, ()):
+            counts[lang] = counts.get(lang, 0) + 1
+    if not counts:
+        return None
+    return min(counts, key=lambda lang: (-counts[lang], lang))
+
+
+def _python_signs(text, lang, signs):
+    if text is None or text == "" or lang is None:
+        return None
+    hits = [signs[lang][t] for t in _python_tokens(text) if t in signs.get(lang, {})]
+    return sum(hits) / len(hits) if hits else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_language_and_signs_match_python(spark, folder):
+    from .conftest import data_dir
+
+    base = data_dir(folder)
+    stop = {}
+    for r in spark.read.parquet(f"{base}/stop_words.parquet").collect():
+        stop.setdefault(r.word, set()).add(r.lang)
+    signs = {}
+    for r in spark.read.parquet(f"{base}/sentiment_lexicon.parquet").collect():
+        if r.polarity != 0:
+            signs.setdefault(r.lang, {})[r.word] = 1.0 if r.polarity > 0 else -1.0
+    texts = spark.read.parquet(f"{base}/customer_reviews.parquet").select("review_id", "review_text").collect()
+    key = lambda t: (t[0], t[1] or "", t[2] is None, t[2] or 0.0)
+    want = sorted(
+        (
+            (r.review_id, _python_language(r.review_text, stop), _python_signs(r.review_text, _python_language(r.review_text, stop), signs))
+            for r in texts
+        ),
+        key=key,
+    )
+    got = sorted(((r.review_id, r.lang, r.polarity) for r in Q.multilingual_polarity(spark, base).collect()), key=key)
+    assert len(got) == len(want)
+    for a, b in zip(want, got):
+        assert a[:2] == b[:2]
+        assert (a[2] is None and b[2] is None) or a[2] == pytest.approx(b[2], abs=1e-12)
