@@ -134,3 +134,26 @@ def head_rows(df: DataFrame, order: Sequence, n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order`` with their position; a distributed top-n."""
     top = df.orderBy(*order).limit(n)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+LATE_AFTER_DAYS = 3
+
+
+def response_latency(reviews: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per company: how long reviews take from being written to being scraped, in days.
+
+    reviews, late_reviews (scraped more than ``late_after_days`` after being
+    written), approximate median and 90th percentile of the delay, and its
+    maximum.  Percentiles use Spark's mergeable quantile sketch, so the
+    aggregate combines map-side like the counts; the delay sizes the late-data
+    allowance of the streaming day counts.
+    """
+    delay = (F.unix_micros("scraped_at") - F.unix_micros("review_datetime_utc")) / F.lit(86_400_000_000.0)
+    timed = reviews.where(F.col("google_id").isNotNull()).select("google_id", delay.alias("_d"))
+    return timed.groupBy("google_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("_d") > late_after_days).alias("late_reviews"),
+        F.percentile_approx("_d", 0.5, 10000).alias("median_delay_days"),
+        F.percentile_approx("_d", 0.9, 10000).alias("p90_delay_days"),
+        F.max("_d").alias("max_delay_days"),
+    )

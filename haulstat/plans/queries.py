@@ -178,6 +178,10 @@ def join_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiling.join_coverage(read_table(spark, sf_dir, T.REVIEWS), read_table(spark, sf_dir, T.PROFILES))
 
 
+def review_response_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return profiling.response_latency(read_table(spark, sf_dir, T.REVIEWS))
+
+
 def review_duplicate_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiling.duplicate_audit(read_table(spark, sf_dir, T.REVIEWS), "review_id")
 

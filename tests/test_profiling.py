@@ -133,3 +133,23 @@ def test_validity_history_hot_key_and_recurring_versions(spark):
             nxt = starts[i + 1][0] if i + 1 < len(starts) else None
             want.append((key, d, nxt, n, nxt is None))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_response_latency(spark, folder):
+    from .oracle import rows_of_sql
+
+    base = data_dir(folder)
+    got = {r.google_id: r for r in Q.review_response_latency(spark, base).collect()}
+    want = rows_of_sql(
+        base,
+        """SELECT google_id, count(*), count(*) FILTER (WHERE d > 3), max(d), min(d) FROM (
+             SELECT google_id, (epoch_us(scraped_at) - epoch_us(review_datetime_utc)) / 86400000000.0 AS d
+             FROM customer_reviews WHERE google_id IS NOT NULL) GROUP BY google_id""",
+    )
+    assert len(got) == len(want)
+    for gid, n, late, mx, mn in want:
+        r = got[gid]
+        assert (r.reviews, r.late_reviews) == (n, late)
+        assert r.max_delay_days == pytest.approx(mx, abs=1e-6)
+        assert mn - 1e-6 <= r.median_delay_days <= r.p90_delay_days <= mx + 1e-6
