@@ -156,3 +156,34 @@ def safety_trend(safety: DataFrame) -> DataFrame:
         driver_change.alias("driver_oos_change"),
         F.coalesce((vehicle_change > 0) | (driver_change > 0), F.lit(False)).alias("worsening"),
     )
+
+
+def complaint_rates(registry: DataFrame, snapshots: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Complaints per power unit and per driver for each registered carrier.
+
+    Fleet size comes from the carrier's latest snapshot (the registry's own
+    counts when the snapshot has none), so large and small carriers can be
+    compared.  Rates are NULL when the fleet size is unknown or zero.
+    """
+    latest = snapshots.groupBy("usdot_num").agg(
+        F.max_by(F.struct("power_units", "drivers"), "snapshot_date").alias("s")
+    )
+    counts = complaints.where(F.col("usdot_num").isNotNull()).groupBy("usdot_num").agg(
+        F.count(F.lit(1)).alias("complaints")
+    )
+    base = registry.select(
+        "usdot_num", "legal_name", F.col("power_units").alias("_reg_units"), F.col("drivers").alias("_reg_drivers")
+    )
+    joined = base.join(latest, "usdot_num", "left").join(counts, "usdot_num", "left")
+    units = F.coalesce(F.col("s.power_units"), F.col("_reg_units"))
+    drivers = F.coalesce(F.col("s.drivers"), F.col("_reg_drivers"))
+    n = F.coalesce(F.col("complaints"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "usdot_num",
+        "legal_name",
+        units.alias("power_units"),
+        drivers.alias("drivers"),
+        n.alias("complaints"),
+        F.when(units > 0, n / units).alias("complaints_per_power_unit"),
+        F.when(drivers > 0, n / drivers).alias("complaints_per_driver"),
+    )

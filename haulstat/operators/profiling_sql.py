@@ -147,3 +147,16 @@ SELECT usdot_num, pu AS previous_updated_at, updated_at, pv AS previous_vehicle_
        coalesce((v - pv) > 0 OR (d - pd) > 0, false) AS worsening
 FROM p WHERE pu IS NOT NULL
 """
+
+CARRIER_COMPLAINT_RATE_SQL = """
+WITH s AS (SELECT usdot_num, arg_max({'u': power_units, 'd': drivers}, snapshot_date) AS v
+           FROM carrier_snapshots GROUP BY usdot_num),
+     c AS (SELECT usdot_num, count(*) AS n FROM carrier_complaints WHERE usdot_num IS NOT NULL GROUP BY usdot_num),
+     j AS (SELECT g.usdot_num, g.legal_name, coalesce(s.v.u, g.power_units) AS power_units,
+                  coalesce(s.v.d, g.drivers) AS drivers, coalesce(c.n, 0) AS complaints
+           FROM carrier_registry g LEFT JOIN s USING (usdot_num) LEFT JOIN c USING (usdot_num))
+SELECT usdot_num, legal_name, power_units, drivers, complaints,
+       CASE WHEN power_units > 0 THEN complaints / power_units END AS complaints_per_power_unit,
+       CASE WHEN drivers > 0 THEN complaints / drivers END AS complaints_per_driver
+FROM j
+"""

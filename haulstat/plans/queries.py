@@ -127,6 +127,12 @@ def carrier_snapshot_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def carrier_complaint_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return history.complaint_rates(
+        read_table(spark, sf_dir, T.REGISTRY), read_table(spark, sf_dir, T.SNAPSHOTS), read_table(spark, sf_dir, T.COMPLAINTS)
+    )
+
+
 def carrier_safety_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.safety_trend(read_table(spark, sf_dir, T.SAFETY))
 

@@ -31,6 +31,7 @@ CASES = [
     ("head_rows", S.HEAD_ROWS_SQL),
     ("complaint_term_counts", S.COMPLAINT_TERM_COUNTS_SQL),
     ("carrier_safety_trend", S.CARRIER_SAFETY_TREND_SQL),
+    ("carrier_complaint_rate", S.CARRIER_COMPLAINT_RATE_SQL),
 ]
 
 
