@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

@@ -92,9 +92,6 @@ def test_chunks_round_trip(spark):
 
 
 # Plain-Python statement of the graded rules, used to check the Spark expression on real text.
-_TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]*)*|'+[^\W_']*|!", re.UNICODE)
-
-
 def _python_graded(text, lex, ints):
     if text is None or text == "":
         return None
