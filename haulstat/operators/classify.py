@@ -16,8 +16,11 @@ from haulstat.operators.history import latest_per_key
 from haulstat.operators.sentiment import (
     NEGATORS,
     chunk_text,
+    english_lexicon_map,
+    graded_hits,
+    intensifier_map,
+    mean_of_hits,
     with_language,
-    with_review_polarity,
     with_sign_polarity,
 )
 from haulstat.sources.session import materialize
@@ -63,17 +66,29 @@ def punctuation_model(pieces: pd.Series) -> pd.DataFrame:
 
 
 HOLDOUT_BUCKETS = 5
-FEATURES = ["graded", "signed", "has_sign", "tokens", "bangs", "negators"]
+FEATURES = ["graded", "signed", "has_sign", "tokens", "bangs", "negators", "positive_hits", "negative_hits", "lowest_hit", "highest_hit"]
 
 
 def star_features(reviews: DataFrame, lexicon: DataFrame, intensifiers: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Text features of each review: both polarity scores and simple token counts."""
     tagged = with_language(reviews, stop_words)
     signed = with_sign_polarity(tagged, lexicon, out="sign_polarity")
-    graded = with_review_polarity(signed, lexicon, intensifiers, out="graded")
-    toks = word_and_bang_tokens("review_text")
+    hits = signed.withColumns(
+        {
+            "_toks": word_and_bang_tokens("review_text"),
+            "_lex": english_lexicon_map(lexicon),
+            "_int": intensifier_map(intensifiers),
+        }
+    ).withColumn("_hits", graded_hits(F.col("_toks"), F.col("_lex"), F.col("_int")))
+    graded = hits.withColumn("graded", mean_of_hits(F.col("review_text"), F.col("_hits")))
+    toks = F.col("_toks")
     return graded.select(
-        "*",
+        *signed.columns,
+        "graded",
+        F.size(F.filter("_hits", lambda v: v > 0)).cast("double").alias("positive_hits"),
+        F.size(F.filter("_hits", lambda v: v < 0)).cast("double").alias("negative_hits"),
+        F.coalesce(F.array_min("_hits"), F.lit(0.0)).alias("lowest_hit"),
+        F.coalesce(F.array_max("_hits"), F.lit(0.0)).alias("highest_hit"),
         F.coalesce("sign_polarity", F.lit(0.0)).alias("signed"),
         F.col("sign_polarity").isNotNull().cast("double").alias("has_sign"),
         F.size(toks).cast("double").alias("tokens"),
