@@ -95,3 +95,32 @@ def test_chunks_join_back_to_the_text(spark, sf001):
     single = texts.groupBy("review_id").count().where("count = 1").select("review_id")
     joined = rebuilt.join(single, "review_id").join(texts, "review_id")
     assert joined.where(F.col("t") != F.col("review_text")).count() == 0
+
+
+def _python_token_sorted(key: str) -> str:
+    kept = "".join(ch for ch in key if not 128 <= ord(ch) <= 255)
+    spaced = "".join(ch if ch.isalnum() or ch == "_" else " " for ch in kept)
+    return " ".join(sorted(spaced.lower().split(), key=lambda t: [ord(c) for c in t]))
+
+
+def _python_treated_phone(phone):
+    import re
+
+    text = phone or ""
+    if text.startswith("+1"):
+        text = re.sub(r"^\+1\s*", "", text)
+    return "".join(ch for ch in text if ch.isdecimal())
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    st.lists(
+        st.text(alphabet=st.sampled_from(list("aZ9_ -,.éßÆ漢١２+\t\r\n!") + ["Ω", "ǅ"]), max_size=30),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_key_expressions_follow_their_rules(spark, keys):
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = [(r.s, r.p) for r in df.select(token_sorted("k").alias("s"), treated_phone("k").alias("p")).collect()]
+    assert got == [(_python_token_sorted(k), _python_treated_phone(k)) for k in keys]
