@@ -124,3 +124,11 @@ def test_key_expressions_follow_their_rules(spark, keys):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     got = [(r.s, r.p) for r in df.select(token_sorted("k").alias("s"), treated_phone("k").alias("p")).collect()]
     assert got == [(_python_token_sorted(k), _python_treated_phone(k)) for k in keys]
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
+    # A company holding a large share of the reviews is reduced inside each task first.
+    for df in (Q.review_rollup(spark, sf001), Q.review_dedup(spark, sf001), Q.profile_dedup(spark, sf001)):
+        plan = _plan(df)
+        assert "partial_" in plan
+        assert plan.index("partial_") > plan.index("Exchange")
