@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstat.llm.text import HashTable, text_slices, token_arrays
@@ -65,7 +65,7 @@ def build_vocabulary(ranks: dict[bytes, int], pattern: str = PATTERN) -> Vocabul
     return Vocabulary(tokens, ranks, byte_ids, PairTable(*np.array(pairs, np.int64).reshape(-1, 3).T), pattern)
 
 
-def read_vocabulary(spark: SparkSession, path: str, pattern: str = PATTERN) -> Vocabulary:
+def read_vocabulary(path: str, pattern: str = PATTERN) -> Vocabulary:
     """Read a rank file: on each line a token in base64 and its rank."""
     with open(path, "rb") as lines:
         return build_vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token})
