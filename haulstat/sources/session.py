@@ -47,4 +47,19 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    stored.scratch_folder = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the folders behind frames that ``materialize`` returned in this run; other frames are left alone.
+
+    Nothing may read those frames, or what was derived from them without being stored, afterwards.
+    """
+    for frame in frames:
+        path = frame.__dict__.pop("scratch_folder", None)
+        if path:
+            jvm = frame.sparkSession._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(frame.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
