@@ -64,9 +64,19 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, keys: list[str]) ->
 
 
 def likeness(left: str, right: str) -> F.Column:
-    """Share of equal parts among those that either fingerprint has terms for, 0 to 1; 1 for equal fingerprints."""
+    """How alike two fingerprints are, 0 to 1; 1 for equal ones, 0 if no part is equal.
+
+    It is the share of equal parts among those that either fingerprint has terms for.  Levels before the first equal
+    part are left out: there the subsets are so large that any edit changes every part.
+    """
+
+    def part(side: str, at: F.Column) -> F.Column:
+        return F.substr(side, at, F.lit(DIGITS))
+
     starts = F.sequence(F.lit(1), F.lit(PARTS * DIGITS), F.lit(DIGITS))
-    either = F.filter(starts, lambda at: (F.substr(left, at, F.lit(DIGITS)) != NO_TERMS) | (F.substr(right, at, F.lit(DIGITS)) != NO_TERMS))
-    same = F.filter(either, lambda at: F.substr(left, at, F.lit(DIGITS)) == F.substr(right, at, F.lit(DIGITS)))
+    same = F.filter(starts, lambda at: (part(left, at) == part(right, at)) & (part(left, at) != NO_TERMS))
+    level = PER_LEVEL * DIGITS
+    first = F.floor((F.array_min(same) - 1) / level) * level
+    either = F.filter(starts, lambda at: (at > first) & ((part(left, at) != NO_TERMS) | (part(right, at) != NO_TERMS)))
     whole = (F.length(left) < PARTS * DIGITS) | (F.length(right) < PARTS * DIGITS)
-    return F.when(F.col(left) == F.col(right), 1.0).when(whole, 0.0).otherwise(F.size(same) / F.size(either))
+    return F.when(F.col(left) == F.col(right), 1.0).when(whole | (F.size(same) == 0), 0.0).otherwise(F.size(same) / F.size(either))
