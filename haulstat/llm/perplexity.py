@@ -136,8 +136,9 @@ def weigh_contexts(keys: list[np.ndarray], counts: list[np.ndarray]) -> ContextT
         unique, inverse = np.unique(((depth_keys >> 8)[:, None] << 8 | decision).ravel(), return_inverse=True)
         n, taken = np.repeat(depth_counts, 8).astype(float), bit.ravel()
         nodes.append(unique)
-        zeros.append(np.bincount(inverse, n * (1 - taken), len(unique)))
         ones.append(np.bincount(inverse, n * taken, len(unique)))
+        zeros.append(np.bincount(inverse, n, len(unique)) - ones[-1])
+        del decision, bit, inverse, n, taken  # the largest arrays here, eight entries a gram
     # From the deepest contexts up: log weight of each subtree, and the share that stopping at the node gets.
     stop: list[np.ndarray] = [None] * len(nodes)
     rest: list[np.ndarray] = [None] * len(nodes)
@@ -164,7 +165,7 @@ def weigh_contexts(keys: list[np.ndarray], counts: list[np.ndarray]) -> ContextT
         before = mixed[parents[depth]] if depth and len(nodes[depth]) else np.zeros(len(nodes[depth]))
         share = left[parents[depth]] if depth and len(nodes[depth]) else np.ones(len(nodes[depth]))
         mixed, left = before + share * stop[depth] * estimate, share * (1 - stop[depth])
-        result.append(mixed + left * rest[depth])
+        result.append((mixed + left * rest[depth]).astype(np.float32))
     gram_logs = [np.zeros(len(k)) for k in keys]
     for depth, depth_keys in enumerate(keys):
         decision, bit = _decisions(depth_keys & 255)
@@ -222,7 +223,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from words.flush()
 
 
-def fit_language_model(train: DataFrame, *, min_share: float = 2.0**-18) -> LanguageModel:
+def fit_language_model(train: DataFrame, *, min_share: float = 2.0**-17) -> LanguageModel:
     """Count all texts of ``train`` (``text``; null counts as empty) and weigh the contexts.
 
     Words are counted by a 64-bit hash.  Without training texts every bit has probability one half.
