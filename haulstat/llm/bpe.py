@@ -175,7 +175,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, column: str = "tokens") -> D
     def tokens(texts: pd.Series) -> pd.Series:
         return pd.Series(list(encode_texts(texts.tolist(), shared.value)), dtype=object)
 
-    return docs.withColumn(column, tokens("text"))
+    # Spark repeats a deterministic function for every later function that reads its column.
+    return docs.withColumn(column, tokens.asNondeterministic()("text"))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, column: str = "tokens", to: str = "decoded") -> DataFrame:
