@@ -25,6 +25,7 @@ from haulstat.llm.text import HashTable, text_slices, token_arrays
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.iinfo(np.int32).max
 LONG_ROW = 64
+SLICE = 4_000_000
 
 
 class PairTable:
@@ -156,7 +157,7 @@ def encode_pieces(pieces: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray
 def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
     """Token ids of each text, in order; null counts as empty.  Each distinct piece of a slice is merged once."""
     split = regex.compile(vocabulary.pattern).findall
-    for part in text_slices(texts):
+    for part in text_slices(texts, SLICE):
         pieces, found, bounds = token_arrays(split(text or "") for text in texts[part])
         ids, starts, counts = encode_pieces(pieces, vocabulary)
         tokens = ids[spans(starts[found], counts[found])]
@@ -164,6 +165,11 @@ def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> Iterator[np
         yield from (tokens[start:end] for start, end in zip(ends, ends[1:], strict=False))
 
 
+def decode_ids(ids: list[int], tokens: list[bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(tokens.__getitem__, ids))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, column: str = "tokens") -> DataFrame:
     """Add the token ids of ``text`` to ``docs`` as an array of ints; a null or empty text has an empty array.
 
@@ -185,7 +191,6 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, column: str = "tokens", to:
 
     @F.pandas_udf("binary")
     def decoded(rows: pd.Series) -> pd.Series:
-        token = shared.value.__getitem__
-        return pd.Series([None if ids is None else b"".join(map(token, ids.tolist())) for ids in rows], dtype=object)
+        return pd.Series([None if ids is None else decode_ids(ids.tolist(), shared.value) for ids in rows], dtype=object)
 
     return docs.withColumn(to, decoded(column))

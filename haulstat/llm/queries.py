@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,17 +77,22 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its token ids and of the text decoded from them."""
+    shared = spark.sparkContext.broadcast(vocabulary())
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokens = shared.value.tokens
+        names = [str(number) for number in range(len(tokens))]
+        for batch in batches:
+            rows = []
+            for array in bpe.encode_texts(batch["text"].tolist(), shared.value):
+                ids = array.tolist()
+                listed = hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest()
+                rows.append((len(ids), listed, hashlib.sha256(bpe.decode_ids(ids, tokens)).hexdigest()))
+            found = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)
 
-    @F.pandas_udf("string")
-    def ids_digest(rows: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(",".join(map(str, ids.tolist())).encode()).hexdigest() for ids in rows], dtype=object)
-
-    words = vocabulary()
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), words)
-    decoded = bpe.decode(encoded.drop("text"), words)
-    return decoded.select(
-        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), ids_digest("tokens").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return docs.mapInPandas(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
