@@ -5,19 +5,23 @@ rare to tell texts apart.  A subset of that lexicon is drawn for each part of th
 a hash of the document's distinct terms in the subset.  The subsets shrink from half of the lexicon to a 256th, so
 that texts of any length have parts made from a few terms, which survive an edit.
 
-A part is the sum of its terms' hashes.  That doesn't depend on the terms' order, so it stands for the hash of
-the sorted terms without collecting them.
+A part is the exclusive or of its terms' hashes.  That doesn't depend on the terms' order, so it stands for the
+hash of the sorted terms without collecting them.  Four parts of 16 bits share a long.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEVELS, PER_LEVEL = 8, 8
 PARTS = LEVELS * PER_LEVEL
 DIGITS = 4
-NO_TERMS = "-" * DIGITS
+LANES = 16 // DIGITS
+WORDS = [f"word{number}" for number in range(PARTS // LANES)]
+NO_TERMS = "0" * DIGITS
 
 
 def _terms(text: str) -> F.Column:
@@ -26,21 +30,21 @@ def _terms(text: str) -> F.Column:
 
 
 def learn_lexicon(docs: DataFrame, *, least_share: float = 2.0**-12, most_share: float = 0.2) -> DataFrame:
-    """Terms found in ``least_share`` to ``most_share`` of all texts, as ``term`` (hash) and ``subsets`` (bit mask).
+    """Terms found in ``least_share`` to ``most_share`` of all texts, as ``term`` (hash) and its share of each long of a fingerprint.
 
     A text has so many terms on average; at most that many divided by ``least_share`` can reach the share, so the
     lexicon stays small enough to be sent to every task.
     """
     total = docs.count()
     counted = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
-    drawn = [
-        F.when(F.pmod(F.xxhash64("term", F.lit(part)), F.lit(2 << part // PER_LEVEL)) == 0, F.shiftleft(F.lit(1).cast("long"), part)).otherwise(F.lit(0))
-        for part in range(PARTS)
-    ]
-    mask = drawn[0]
-    for bit in drawn[1:]:
-        mask = mask.bitwiseOR(bit)
-    return counted.where(F.col("count").between(least_share * total, max(most_share * total, 1.0))).select("term", mask.alias("subsets"))
+
+    def lane(part: int) -> F.Column:
+        """The term's 16-bit hash at the part's place in its long, 0 if the part's subset lacks the term."""
+        drawn = F.pmod(F.xxhash64("term", F.lit(part)), F.lit(2 << part // PER_LEVEL)) == 0
+        return F.when(drawn, F.shiftleft(F.xxhash64(F.lit(part), "term").bitwiseAND(F.lit(0xFFFF)), 16 * (LANES - 1 - part % LANES))).otherwise(F.lit(0))
+
+    words = [reduce(Column.bitwiseOR, [lane(LANES * number + i) for i in range(LANES)]).alias(name) for number, name in enumerate(WORDS)]
+    return counted.where(F.col("count").between(least_share * total, max(most_share * total, 1.0))).select("term", *words)
 
 
 def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
@@ -49,16 +53,11 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, keys: list[str]) ->
     A null text counts as empty.  A text without a term of the lexicon is fingerprinted as a whole.  Equal
     texts have equal fingerprints.
     """
-    rows = texts.select(*keys, F.xxhash64(F.coalesce("text", F.lit(""))).alias("whole"), F.explode(_terms("text")).alias("term"))
+    hashed = texts.select(*keys, F.xxhash64(F.coalesce("text", F.lit(""))).alias("whole"), _terms("text").alias("terms"))
+    rows = hashed.select(*keys, "whole", F.explode("terms").alias("term"))  # in a step of its own, or each row hashes the text again
     found = rows.join(F.broadcast(lexicon), "term", "left")
-    parts = [
-        F.sum(F.when(F.shiftright("subsets", part).bitwiseAND(F.lit(1)) == 1, F.shiftright("term", 16))).alias(f"part{part}")
-        for part in range(PARTS)
-    ]
-    summed = found.groupBy(*keys, "whole").agg(*parts)
-    digits = F.concat(
-        *[F.when(F.col(f"part{part}").isNull(), NO_TERMS).otherwise(F.right(F.lpad(F.hex(f"part{part}"), 16, "0"), F.lit(DIGITS))) for part in range(PARTS)]
-    )
+    summed = found.groupBy(*keys, "whole").agg(*[F.bit_xor(word).alias(word) for word in WORDS])
+    digits = F.concat(*[F.lpad(F.hex(F.coalesce(word, F.lit(0).cast("long"))), 16, "0") for word in WORDS])
     empty = F.lit(NO_TERMS * PARTS)
     return summed.select(*keys, F.when(digits == empty, F.hex("whole")).otherwise(digits).alias("fingerprint"))
 

@@ -29,7 +29,8 @@ def _document_key() -> F.Column:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines whose text occurs more than once: ``doc``, ``doc_id``, line number ``n``, ``line`` (a hash), ``words``."""
-    lines = docs.where("text is not null").select(_document_key().alias("doc"), "doc_id", F.posexplode(F.split("text", "\n")).alias("n", "value"))
+    split = docs.where("text is not null").select(_document_key().alias("doc"), "doc_id", F.split("text", "\n").alias("lines"))
+    lines = split.select("doc", "doc_id", F.posexplode("lines").alias("n", "value"))
     lines = lines.select("doc", "doc_id", "n", F.xxhash64("value", F.length("value")).alias("line"), F.regexp_count("value", F.lit(WORD)).alias("words"))
     again = lines.groupBy("line").count().where("count > 1").select("line")
     return lines.join(again, "line").groupBy("doc", "n").agg(F.first("doc_id").alias("doc_id"), F.first("line").alias("line"), F.first("words").alias("words"))
