@@ -125,7 +125,8 @@ def star_classifier(
     train = data.where(~F.col("is_holdout") & F.col("review_rating").isNotNull()).withColumn(
         "label", F.col("review_rating").cast("double")
     )
-    model = pipeline.fit(train)
+    # Trees depend on the layout of their rows, so it must not follow the cluster's size.
+    model = pipeline.fit(train.repartition(64, "review_id").sortWithinPartitions("review_id"))
     predicted = model.transform(data)
     return predicted.select(
         "review_id",

@@ -33,7 +33,7 @@ def filter_by_key(df: DataFrame, column: str, value: Any) -> DataFrame:
     """
     if isinstance(value, DataFrame):
         keys = value.select(column).where(F.col(column).isNotNull())
-        return df.join(F.broadcast(keys), column, "left_semi")
+        return df.join(keys, column, "left_semi")
     return df.where(F.col(column) == F.lit(value))
 
 

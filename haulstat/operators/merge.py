@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,10 @@ class KeyedTable:
     def _versions(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
-        except Exception:  # nothing merged yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing merged yet
 
     def current(self, before: int | None = None) -> DataFrame | None:
         """The newest committed version (below ``before`` when given), without the version column."""

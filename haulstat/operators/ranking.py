@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulstat.functions.numeric import bayesian_average, nan_to_null
+from haulstat.functions.numeric import bayesian_average, nan_to_null, utc_day
 from haulstat.sources.session import materialize
 
 PROFILE_COLUMNS = ["google_id", "name", "type", "category", "us_state", "city"]
@@ -163,18 +163,17 @@ def filter_locality(ranking: DataFrame, selector: DataFrame) -> DataFrame:
     """Ranking rows of the selected localities; exact text equality, NULL never matches.
 
     ``selector`` has columns (us_state, city); its city may be NULL to select a
-    whole state.  Filter after scoring so the priors stay global.  The selector
-    is a handful of localities, so it is broadcast.
+    whole state.  Filter after scoring so the priors stay global.
     """
     sel = selector.select(F.col("us_state").alias("_sel_state"), F.col("city").alias("_sel_city"))
-    return ranking.join(F.broadcast(sel), _locality_match(ranking, sel), "left_semi")
+    return ranking.join(sel, _locality_match(ranking, sel), "left_semi")
 
 
 def locality_top_companies(ranking: DataFrame, selector: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best companies of each selected locality, ties at the boundary kept."""
     sel = selector.select(F.col("us_state").alias("_sel_state"), F.col("city").alias("_sel_city"))
     chosen = ranking.where(F.col("bayesian_average").isNotNull()).join(
-        F.broadcast(sel), _locality_match(ranking, sel), "inner"
+        sel, _locality_match(ranking, sel), "inner"
     )
     w = Window.partitionBy("_sel_state", "_sel_city").orderBy(F.desc("bayesian_average"))
     return (
@@ -216,7 +215,7 @@ def rating_drift(reviews: DataFrame) -> DataFrame:
     """
     return (
         reviews.where(F.col("google_id").isNotNull())
-        .groupBy("google_id", F.trunc(F.to_date("scraped_at"), "month").alias("month"))
+        .groupBy("google_id", F.trunc(utc_day("scraped_at"), "month").alias("month"))
         .agg(
             F.avg(nan_to_null("rating")).alias("rating"),
             F.max("reviews").alias("number_of_reviews"),

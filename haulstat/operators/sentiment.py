@@ -25,18 +25,6 @@ MAX_LOOKUP_ENTRIES = 1_000_000
 NEGATORS = ("no", "not", "never")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
-
-    Scoring text is CPU-bound; a small table stored as a few large files would
-    otherwise be scored by a few tasks.  Large inputs are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _fits(df: DataFrame, limit: int = MAX_LOOKUP_ENTRIES) -> bool:
     return df.limit(limit + 1).count() <= limit
 
@@ -237,7 +225,7 @@ def with_review_polarity(
     """
     if _fits(lexicon) and _fits(intensifiers):
         return (
-            spread(df).withColumns(
+            df.withColumns(
                 {
                     "_toks": word_and_bang_tokens(text),
                     "_lex": english_lexicon_map(lexicon),
@@ -256,7 +244,7 @@ def with_language(df: DataFrame, stop_words: DataFrame, text: str = "review_text
     if _fits(stop_words):
         langs = stop_word_languages(F.col("_toks"), F.col("_sw"))
         return (
-            spread(df).withColumns({"_toks": word_tokens(text), "_sw": stop_word_map(stop_words)})
+            df.withColumns({"_toks": word_tokens(text), "_sw": stop_word_map(stop_words)})
             .withColumn("_langs", langs)
             .drop("_toks", "_sw")
             .withColumn(out, detected_language_expr(F.col(text), F.col("_langs")))
@@ -282,7 +270,7 @@ def with_sign_polarity(
     if _fits(lexicon):
         hits = sign_hits(F.col(text), F.col(lang), F.col("_signs"))
         return (
-            spread(df).withColumn("_signs", lexicon_sign_map(lexicon))
+            df.withColumn("_signs", lexicon_sign_map(lexicon))
             .withColumn("_hits", hits)
             .drop("_signs")
             .withColumn(out, sign_polarity_expr(F.col(text), F.col(lang), F.col("_hits"), no_hit))
@@ -399,7 +387,7 @@ def company_sentiment(reviews: DataFrame, lexicon: DataFrame, intensifiers: Data
     """
     texts = reviews.where(has_text("review_text") & F.col("google_id").isNotNull()).select("google_id", "review_text")
     counted = texts.groupBy("google_id").agg(F.count(F.lit(1)).alias("num_evaluations"))
-    rows = spread(texts).withColumn("_rid", F.monotonically_increasing_id())
+    rows = texts.withColumn("_rid", F.monotonically_increasing_id())
     hits = graded_hit_rows(rows, ["_rid", "google_id"], lexicon, intensifiers)
     per_review = hits.groupBy("_rid", "google_id").agg(F.avg("v").alias("_mean"))
     per_company = per_review.groupBy("google_id").agg(F.sum("_mean").alias("_sum"))

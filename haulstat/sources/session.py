@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         current = sc.getCheckpointDir()
         root = current if current else f"{warehouse_root(spark)}/_checkpoints"
+        if not current and root.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from haulstat.functions.numeric import utc_day
 from haulstat.functions.numeric import nan_to_null
 from haulstat.functions.text import has_text
 from haulstat.operators import sentiment
@@ -62,20 +63,19 @@ def review_stream_sentiment(
     return reviews.sparkSession.read.parquet(output)
 
 
-def review_daily_counts(reviews: DataFrame, output: str, checkpoint: str, lateness: str = "401 days") -> DataFrame:
-    """Reviews and mean stars per (google_id, UTC day of writing), counting rows up to ``lateness`` late.
+def review_daily_counts(reviews: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Reviews and mean stars per (google_id, UTC day of writing), however late a row arrives.
 
-    The watermark bounds the state: days older than the lateness allowance are
-    final and dropped from state, while their rows stay in the output table.
+    The state holds one row per output row, so no day is ever closed.
     """
-    timed = reviews.where(F.col("google_id").isNotNull()).withWatermark("review_datetime_utc", lateness)
-    daily = timed.groupBy("google_id", F.window("review_datetime_utc", "1 day").alias("w")).agg(
+    timed = reviews.where(F.col("google_id").isNotNull() & F.col("review_datetime_utc").isNotNull())
+    daily = timed.groupBy("google_id", utc_day("review_datetime_utc").alias("day")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("review_rating").alias("avg_stars")
     )
     spark = reviews.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("google_id", F.to_date(F.col("w.start")).alias("day"), "reviews", "avg_stars")
+        rows = batch.select("google_id", "day", "reviews", "avg_stars")
         rows = rows.withColumn("_batch", F.lit(batch_id))
         rows.write.mode("overwrite").parquet(f"{output}/_updates/batch={batch_id}")
 
