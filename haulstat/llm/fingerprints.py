@@ -76,6 +76,7 @@ def likeness(left: str, right: str) -> F.Column:
     same = F.filter(starts, lambda at: (part(left, at) == part(right, at)) & (part(left, at) != NO_TERMS))
     level = PER_LEVEL * DIGITS
     first = F.floor((F.array_min(same) - 1) / level) * level
-    either = F.filter(starts, lambda at: (at > first) & ((part(left, at) != NO_TERMS) | (part(right, at) != NO_TERMS)))
+    rest = F.sequence(first.cast("int") + 1, F.lit(PARTS * DIGITS), F.lit(DIGITS))
+    either = F.filter(rest, lambda at: (part(left, at) != NO_TERMS) | (part(right, at) != NO_TERMS))
     whole = (F.length(left) < PARTS * DIGITS) | (F.length(right) < PARTS * DIGITS)
     return F.when(F.col(left) == F.col(right), 1.0).when(whole | (F.size(same) == 0), 0.0).otherwise(F.size(same) / F.size(either))
