@@ -1,65 +1,92 @@
 """Keyed tables maintained by merging batches, newest row per key winning.
 
-A keyed table is a Parquet dataset partitioned by ``version``: merging batch
-``n`` writes version ``n`` as the union of the previous version and the batch
-reduced to the newest row per key, and replaces only that partition (dynamic
-partition overwrite).  The current table is the highest version.  Because the
-merge keeps the row with the greatest ordering value, merging a batch again,
-or re-running batch ``n`` after a stop, writes the same rows; readers never see
-a half-written version, since a partition appears only when its write commits.
-
-Batches arrive as a Structured Streaming source and are merged in
-``foreachBatch``; the streaming checkpoint records which batches were merged,
-so a restart resumes after the last one.
+Rows live in buckets by a hash of their key, and each bucket has two slots.  A merge reads the buckets that
+the batch touches, writes each one's new rows to its spare slot, and then commits by storing which slot of each
+bucket is current.  A merge that stops before its commit leaves the table as it was.  Untouched buckets are not
+rewritten, and the table takes at most twice the space of its rows.
+
+The row with the greatest ordering value wins, so applying a batch again changes nothing, whichever stream or
+checkpoint delivers it.  One writer at a time may merge.  A frame of the current rows stays valid through one
+further merge.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstat.operators.history import latest_per_key
+from haulstat.sources.tables import read_if_present
+
+BUCKET, SLOT = "merge_bucket", "merge_slot"
+STATE_SCHEMA = "version long, slots array<int>, turn int"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: str):
+    """A table under ``path`` with one row per ``key``, that with the greatest ``order``.
+
+    ``buckets`` counts when the table is first written: choose it so that a bucket's rows suit a few tasks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: str, buckets: int = 16):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
+        self.rows_path = f"{path.rstrip('/')}/rows"
+        self.state_path = f"{path.rstrip('/')}/state"
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.order = order
+        self.buckets = buckets
+
+    def _state(self) -> tuple[int, list[int]] | None:
+        """Number of the last committed merge and the current slot of each bucket."""
+        states = read_if_present(self.spark, self.state_path, STATE_SCHEMA)
+        last = states.orderBy(F.desc("version")).first() if states is not None else None
+        return (last["version"], last["slots"]) if last else None
+
+    def _commit(self, version: int, slots: list[int]) -> None:
+        """Store the state beside the one before it, which counts until this one is complete."""
+        state = self.spark.createDataFrame([(version, slots, version % 2)], STATE_SCHEMA)
+        _replace_partitions(state.coalesce(1), self.state_path, ["turn"])
 
-    def _versions(self) -> DataFrame | None:
+    def _current(self, slots: list[int]) -> DataFrame:
+        return self.spark.read.parquet(self.rows_path).where(F.col(SLOT) == _slot_of_bucket(slots))
+
+    def current(self) -> DataFrame | None:
+        """The rows as of the last committed merge; None before the first."""
+        state = self._state()
+        return self._current(state[1]).drop(BUCKET, SLOT) if state else None
+
+    def merge(self, batch: DataFrame) -> None:
+        """Insert the rows of ``batch`` with new keys, and replace older rows by newer ones."""
+        state = self._state()
+        version, slots = state or (0, [0] * self.buckets)
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(len(slots))).cast("int")
+        newest = latest_per_key(batch, self.keys, self.order).persist()
         try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None  # nothing merged yet
-
-    def current(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (below ``before`` when given), without the version column."""
-        all_versions = self._versions()
-        if all_versions is None:
-            return None
-        eligible = all_versions if before is None else all_versions.where(F.col("version") < before)
-        latest = eligible.select(F.max("version")).scalar()
-        return eligible.where(F.col("version") == latest).drop("version")
-
-    def merge(self, batch: DataFrame, version: int) -> None:
-        """Write version ``version`` = newest row per key of (previous version + batch)."""
-        previous = self.current(before=version)
-        rows = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
-        merged = latest_per_key(rows, self.key, self.order)
-        (
-            merged.withColumn("version", F.lit(version))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(self.path)
-        )
+            touched = [row[0] for row in newest.select(bucket).distinct().collect()]
+            if not touched:
+                return
+            rows = newest
+            if state:
+                stored = self._current(slots).where(F.col(BUCKET).isin(touched)).drop(BUCKET, SLOT)
+                rows = latest_per_key(stored.unionByName(newest), self.keys, self.order)
+            spare = [1 - slot for slot in slots]
+            placed = rows.withColumn(BUCKET, bucket).withColumn(SLOT, _slot_of_bucket(spare))
+            _replace_partitions(placed.hint("rebalance", BUCKET), self.rows_path, [BUCKET, SLOT])
+        finally:
+            newest.unpersist()
+        self._commit(version + 1, [spare[i] if i in touched else slot for i, slot in enumerate(slots)])
+
+
+def _slot_of_bucket(slots: list[int]) -> Column:
+    return F.element_at(F.array(*[F.lit(slot) for slot in slots]), F.col(BUCKET) + 1)
+
+
+def _replace_partitions(rows: DataFrame, path: str, columns: list[str]) -> None:
+    """Write ``rows`` over the partitions that they fall in; other partitions stay."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)
 
 
 def merge_stream(
@@ -68,12 +95,12 @@ def merge_stream(
     """Merge every micro-batch of ``stream`` into ``table``; return the current table when the source is drained."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+        table.merge(batch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if trigger_available_now else writer.start()
     query.awaitTermination()
     current = table.current()
     if current is None:
-        raise RuntimeError("the stream delivered no batch")
+        raise RuntimeError("the stream delivered no rows")
     return current

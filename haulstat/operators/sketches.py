@@ -2,18 +2,14 @@
 
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
   relative standard deviation: a fixed-size sketch per group, merged map-side.
-* Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al. 2012).
-  Each partition keeps its ``capacity`` largest value counts minus the
-  (capacity+1)-th largest, so every partition ships at most ``capacity``
-  counters; merging the summaries and pruning again gives, for every value, a
-  count that underestimates the true one by at most N / (capacity + 1).
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), built per task and merged, whose counts
+  are off by at most a fixed share of the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,49 +23,20 @@ def approx_distinct_per_group(df: DataFrame, key: str, columns: dict[str, str],
     )
 
 
-def _partition_summary(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            vc = pdf[column].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts = _prune(counts, capacity)
-        if counts is not None and len(counts):
-            counts = _prune(counts, capacity)
-            yield pd.DataFrame({"value": counts.index.astype(str), "count": counts.values.astype("int64")})
-
-    return summarize
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep what stays positive."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, error: float = 0.005, capacity: int | None = None) -> DataFrame:
-    """Values holding at least ``share`` of the rows, with estimated counts.
+    """Values holding at least ``share`` of the rows, with estimated counts; NULL is never a value.
 
-    The summary capacity makes the count error at most ``error / 5`` of N,
-    well inside ``error``.  A value is reported when its estimate reaches
-    ``share * N`` minus that error, so every value at or above ``share`` is
-    reported, and none below ``share - error`` (estimates never exceed the true
-    count).  Estimates are the merged summary counts plus half the error bound.
+    Counts are off by at most ``1 / (capacity + 1)`` of the rows, by default a fifth of ``error``.  A value is
+    reported when its estimate reaches ``share`` less that error, so every value at or above ``share`` is reported,
+    and none below ``share - error``.
     """
     cap = capacity or int(5 / error)
-    summaries = df.select(column).mapInPandas(_partition_summary(column, cap), "value string, count long")
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("count"))
-    # Global pruning: subtract the (cap+1)-th largest merged count.
-    cut = merged.orderBy(F.desc("count")).limit(cap + 1).agg(
-        F.when(F.count(F.lit(1)) > cap, F.min("count")).otherwise(F.lit(0)).alias("cut")
-    ).scalar()
-    total = df.select(F.count(F.lit(1))).scalar()
-    bound = total / F.lit(cap + 1)
-    pruned = merged.withColumn("count", F.col("count") - cut).where(F.col("count") > 0)
-    return pruned.where(F.col("count") >= F.lit(share) * total - bound).select(
-        F.col("value").alias(column), F.round(F.col("count") + bound / 2).cast("bigint").alias("est_rows")
+    bound = 1 / (cap + 1)
+    # The sketch's error is 3.5 / its map size, and it tracks up to three quarters of that size.
+    tracked = math.ceil(0.75 * 3.5 * (cap + 1))
+    most = min(tracked, math.ceil(1 / max(share - 2 * bound, bound)))
+    top = F.expr(f"approx_top_k(`{column}`, {most}, {tracked}) FILTER (WHERE `{column}` IS NOT NULL)")
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("total")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= (share - bound) * F.col("total")).select(
+        F.col("item").alias(column), F.col("count").alias("est_rows")
     )

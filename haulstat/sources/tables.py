@@ -7,7 +7,9 @@ Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 PROFILES = "company_profiles"
 REVIEWS = "customer_reviews"
@@ -31,3 +33,13 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from the table folder ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None if there is none; any other failure to read is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

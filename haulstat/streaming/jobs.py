@@ -5,24 +5,24 @@ folder that receives files), an output location and a checkpoint location.
 Progress and operator state live in the checkpoint, so a restart resumes after
 the last committed micro-batch and counts no row twice.  Results are written
 in ``foreachBatch`` as a full replacement of the output after every
-micro-batch (for aggregates whose state is one row per group) or appended by
-the exactly-once file sink (for the dedup).  ``run`` drains the source with an
+micro-batch (for aggregates whose state is one row per group) or added as a
+partition of the output (for the dedup).  ``run`` drains the source with an
 available-now trigger and returns the output read back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
-from haulstat.functions.numeric import utc_day
-from haulstat.functions.numeric import nan_to_null
+from haulstat.functions.numeric import nan_to_null, utc_day
 from haulstat.functions.text import has_text
 from haulstat.operators import sentiment
+from haulstat.operators.history import earliest_per_key
+from haulstat.sources.tables import read_if_present
 
 
 def _replace_each_batch(result: DataFrame, output: str, checkpoint: str, finish=None) -> None:
@@ -103,42 +103,27 @@ def complaint_stream_counts(complaints: DataFrame, output: str, checkpoint: str)
     return complaints.sparkSession.read.parquet(output)
 
 
-# Rows cross into Python as JSON text: pandas would turn NaN into NULL on the way back.
-_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "allowNonNumericNumbers": "true"}
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values("scraped_at", kind="stable").head(1)
-    state.update((True,))
-    yield first[["row"]]
-
-
 def review_stream_dedup(reviews: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Pass each review_id on once, its first-arriving copy (smallest scraped_at of its first batch).
 
-    The seen flag per review_id lives in the state store; output goes to the
-    append-only file sink, whose commit log makes a restart emit nothing twice.
+    A micro-batch is reduced to one row per review_id, and ids that other batches stored are left out.  What is
+    left becomes a partition of the output named by the stream and the batch, so that a batch applied again after a
+    stop replaces its own rows only.
     """
-    schema = reviews.schema
-    packed = reviews.select("review_id", "scraped_at", F.to_json(F.struct(*reviews.columns), _JSON).alias("row"))
-    deduped = packed.groupBy("review_id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType="row string",
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    unpacked = deduped.select(F.from_json("row", schema, _JSON).alias("r")).select("r.*")
-    q = (
-        unpacked.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = reviews.sparkSession
+    stored_schema = StructType([*reviews.schema, StructField("stream", LongType()), StructField("batch", LongType())])
+    stream = zlib.crc32(checkpoint.encode())
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        fresh = earliest_per_key(batch, "review_id", "scraped_at")
+        stored = read_if_present(spark, output, stored_schema)
+        if stored is not None:
+            others = stored.where((F.col("stream") != stream) | (F.col("batch") != batch_id))
+            fresh = fresh.join(others.select("review_id"), "review_id", "left_anti").select(*reviews.columns)
+        named = fresh.withColumns({"stream": F.lit(stream).cast("long"), "batch": F.lit(batch_id).cast("long")})
+        writer = named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("stream", "batch").parquet(output)
+
+    q = reviews.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    return reviews.sparkSession.read.schema(schema).parquet(output)
+    return spark.read.schema(stored_schema).parquet(output).select(*reviews.columns)
