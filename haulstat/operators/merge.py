@@ -46,8 +46,11 @@ class KeyedTable:
 
     def _commit(self, version: int, slots: list[int]) -> None:
         """Store the state beside the one before it, which counts until this one is complete."""
-        state = self.spark.createDataFrame([(version, slots, version % 2)], STATE_SCHEMA)
-        _replace_partitions(state.coalesce(1), self.state_path, ["turn"])
+        slot_array = F.array(*[F.lit(slot) for slot in slots])
+        state = self.spark.range(0, 1, 1, 1).select(
+            F.lit(version).cast("long").alias("version"), slot_array.alias("slots"), F.lit(version % 2).alias("turn")
+        )
+        _replace_partitions(state, self.state_path, ["turn"])
 
     def _current(self, slots: list[int]) -> DataFrame:
         return self.spark.read.parquet(self.rows_path).where(F.col(SLOT) == _slot_of_bucket(slots))
