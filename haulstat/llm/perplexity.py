@@ -5,9 +5,10 @@ decomposed into eight binary decisions.  Every decision has a tree of contexts,
 it, with a Krichevsky-Trofimov estimate at each node; the estimates of all depths are mixed by the weights that
 context-tree weighting gives them on the training texts.
 
-All training texts are counted.  A context is a node of its own if its share of all positions is at least
-``min_share``; rarer contexts share one node under their parent.  At most ``1 / min_share`` nodes a depth can
-reach that share, so the model has the same bounded size for any corpus and is sent to every task.
+All training texts are counted and every context that occurs in them is a node, so the tree grows with the corpus.
+It is never in one place.  The subtrees below contexts of ``TOP`` bytes are weighed side by side from a stored table of
+counts; only the shorter contexts, whose number the alphabet bounds, are weighed together.  The most frequent byte
+sequences are sent to every task with their probabilities, and those of all others are joined to the texts.
 """
 
 from __future__ import annotations
@@ -19,14 +20,17 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstat.llm.text import HashTable, sum_by_text, text_slices, token_arrays
 from haulstat.sources.session import materialize
 
 DEPTH = 5
+TOP = 3
 SLICE = 3_000_000
+# Subtrees are weighed together in parts of about this many grams.
+GRAMS_AT_ONCE = 200_000
 END = b"\n"
 GRAM, WORD = 0, 1
 
@@ -84,105 +88,154 @@ def _decisions(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (256 | symbols[:, None]) >> shifts, (symbols[:, None] >> (shifts - 1)) & 1
 
 
+def _mask(size: int) -> int:
+    """Selects the last ``size`` bytes of a packed gram or context."""
+    return (1 << 8 * size) - 1
+
+
+def _above(nodes: np.ndarray, depth: int) -> np.ndarray:
+    """The same decisions in the contexts that lack the oldest of ``depth`` bytes."""
+    return ((nodes >> 8) & _mask(depth - 1)) << 8 | (nodes & 255)
+
+
 @dataclass(frozen=True)
-class ContextTree:
-    """For each depth: sorted contexts, sorted grams with their log10 probability, sorted decisions with P(1)."""
-
-    contexts: list[np.ndarray]
-    grams: list[np.ndarray]
-    gram_logs: list[np.ndarray]
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-    deepest: HashTable
-
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's last byte after the bytes before it."""
-        out = self.deepest.lookup(keys)
-        open_ = np.flatnonzero(np.isnan(out))
-        grams, inverse = np.unique(keys[open_], return_inverse=True)
-        out[open_] = self._log10_by_depth(grams)[inverse]
-        return out
-
-    def _log10_by_depth(self, keys: np.ndarray) -> np.ndarray:
-        """The same, from the deepest known context of each gram."""
-        out, todo = np.full(len(keys), np.nan), np.arange(len(keys))
-        for depth in range(DEPTH, -1, -1):
-            grams = keys[todo] & ((1 << 8 * (depth + 1)) - 1)
-            here = _find(self.contexts[depth], grams >> 8) >= 0
-            at = _find(self.grams[depth], grams[here])
-            out[todo[here]] = np.where(at >= 0, self.gram_logs[depth][at] if len(self.gram_logs[depth]) else 0, np.nan)
-            todo = todo[~here]
-        new = np.flatnonzero(np.isnan(out))
-        out[new] = self._log10_by_decision(keys[new])
-        return out
-
-    def _log10_by_decision(self, keys: np.ndarray) -> np.ndarray:
-        """The same for bytes new to their context: each decision uses its own deepest known context."""
-        nodes, bits = _decisions(keys & 255)
-        p = np.full(nodes.shape, 0.5)
-        for depth in range(DEPTH + 1):
-            context = (keys >> 8) & ((1 << 8 * depth) - 1)
-            at = _find(self.nodes[depth], (context[:, None] << 8 | nodes).ravel()).reshape(nodes.shape)
-            if len(self.ones[depth]):
-                p = np.where(at >= 0, self.ones[depth][at], p)
-        return np.log10(np.where(bits == 1, p, 1 - p)).sum(1)
-
-
-def weigh_contexts(keys: list[np.ndarray], counts: list[np.ndarray]) -> ContextTree:
-    """The tree from the grams of each depth (0 first; each gram's shorter form is among those before) and their counts."""
-    nodes, zeros, ones = [], [], []
-    for depth_keys, depth_counts in zip(keys, counts, strict=True):
-        decision, bit = _decisions(depth_keys & 255)
-        unique, inverse = np.unique(((depth_keys >> 8)[:, None] << 8 | decision).ravel(), return_inverse=True)
-        n, taken = np.repeat(depth_counts, 8).astype(float), bit.ravel()
-        nodes.append(unique)
-        ones.append(np.bincount(inverse, n * taken, len(unique)))
-        zeros.append(np.bincount(inverse, n, len(unique)) - ones[-1])
-        del decision, bit, inverse, n, taken  # the largest arrays here, eight entries a gram
-    # From the deepest contexts up: log weight of each subtree, and the share that stopping at the node gets.
-    stop: list[np.ndarray] = [None] * len(nodes)
-    rest: list[np.ndarray] = [None] * len(nodes)
-    parents: list[np.ndarray] = [None] * len(nodes)
-    weight = None
-    for depth in range(len(nodes) - 1, -1, -1):
-        own = _log_kt(zeros[depth], ones[depth])
-        rest_zeros, rest_ones, below = zeros[depth].copy(), ones[depth].copy(), np.zeros(len(own))
-        if depth + 1 < len(nodes) and len(nodes[depth + 1]):
-            child = nodes[depth + 1]
-            up = parents[depth + 1] = _find(nodes[depth], ((child >> 8) & ((1 << 8 * depth) - 1)) << 8 | (child & 255))
-            rest_zeros -= np.bincount(up, zeros[depth + 1], len(own))
-            rest_ones -= np.bincount(up, ones[depth + 1], len(own))
-            below = np.bincount(up, weight, len(own))
-        split = below + _log_kt(np.maximum(rest_zeros, 0), np.maximum(rest_ones, 0))
-        weight = np.logaddexp(own, split) - np.log(2) if depth + 1 < len(nodes) else own
-        stop[depth] = np.exp(own - np.log(2) - weight) if depth + 1 < len(nodes) else np.ones(len(own))
-        some = rest_zeros + rest_ones > 0
-        rest[depth] = np.where(some, rest_ones + 0.5, ones[depth] + 0.5) / np.where(some, rest_zeros + rest_ones + 1, zeros[depth] + ones[depth] + 1)
-    # From the root down: the mixture over the path, were the node the deepest one known.
-    mixed, left, result = None, None, []
-    for depth in range(len(nodes)):
-        estimate = (ones[depth] + 0.5) / (zeros[depth] + ones[depth] + 1)
-        before = mixed[parents[depth]] if depth and len(nodes[depth]) else np.zeros(len(nodes[depth]))
-        share = left[parents[depth]] if depth and len(nodes[depth]) else np.ones(len(nodes[depth]))
-        mixed, left = before + share * stop[depth] * estimate, share * (1 - stop[depth])
-        result.append((mixed + left * rest[depth]).astype(np.float32))
-    gram_logs = [np.zeros(len(k)) for k in keys]
-    for depth, depth_keys in enumerate(keys):
-        decision, bit = _decisions(depth_keys & 255)
-        p = result[depth][_find(nodes[depth], ((depth_keys >> 8)[:, None] << 8 | decision).ravel())].reshape(bit.shape) if len(depth_keys) else np.ones(bit.shape)
-        gram_logs[depth][:] = np.log10(np.where(bit == 1, p, 1 - p)).sum(1)
-    return ContextTree([np.unique(k >> 8) for k in keys], keys, gram_logs, nodes, result, HashTable(keys[-1], gram_logs[-1], np.nan))
+class Level:
+    """Sorted decisions in the contexts of one depth, each with its estimate of P(1) and the share that stopping there gets."""
+
+    nodes: np.ndarray
+    estimate: np.ndarray
+    stop: np.ndarray
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """Sorted decisions of one depth with P(1) where no longer context is known, the part of P(1) mixed so far and the share left."""
+
+    nodes: np.ndarray
+    ones: np.ndarray
+    mixed: np.ndarray
+    left: np.ndarray
+
+
+def weigh_levels(
+    keys: np.ndarray, counts: np.ndarray, depths: range, below: tuple[np.ndarray, np.ndarray] | None = None
+) -> tuple[list[Level], tuple[np.ndarray, np.ndarray]]:
+    """Levels of the ``depths`` from grams and their counts, and the log weights that they hand to the depth above.
+
+    Handed weights are a pair: the decisions above that they belong to, and the weights.  ``below`` is what the
+    depth under the last one hands up.
+    """
+    levels = []
+    for depth in reversed(depths):
+        grams, inverse = np.unique(keys & _mask(depth + 1), return_inverse=True)
+        decision, bit = _decisions(grams & 255)
+        nodes, at = np.unique(((grams >> 8)[:, None] << 8 | decision).ravel(), return_inverse=True)
+        n = np.repeat(np.bincount(inverse, counts, len(grams)), 8)
+        ones = np.bincount(at, n * bit.ravel(), len(nodes))
+        zeros = np.bincount(at, n, len(nodes)) - ones
+        own = weight = _log_kt(zeros, ones)
+        stop = np.ones(len(nodes))
+        if below is not None:
+            split = np.bincount(_find(nodes, below[0]), below[1], len(nodes))
+            weight = np.logaddexp(own, split) - np.log(2)
+            stop = np.exp(own - np.log(2) - weight)
+        levels.append(Level(nodes, (ones + 0.5) / (zeros + ones + 1), stop))
+        below = _above(nodes, depth) if depth else nodes, weight
+    return levels[::-1], below
+
+
+def mix_levels(levels: list[Level], depths: range, above: Mixture | None = None) -> list[Mixture]:
+    """Mix the estimates from the shortest contexts down; ``above`` is the depth before the first."""
+    mixtures = []
+    for depth, level in zip(depths, levels, strict=True):
+        mixed, left = np.zeros(len(level.nodes)), np.ones(len(level.nodes))
+        if above is not None:
+            at = _find(above.nodes, _above(level.nodes, depth))
+            mixed, left = above.mixed[at], above.left[at]
+        above = Mixture(level.nodes, mixed + left * level.estimate, mixed + left * level.stop * level.estimate, left * (1 - level.stop))
+        mixtures.append(above)
+    return mixtures
+
+
+def log10_of(keys: np.ndarray, mixtures: list[Mixture]) -> np.ndarray:
+    """Log10 probability of each gram's last byte; each of its decisions uses the longest context that knows it."""
+    nodes, bits = _decisions(keys & 255)
+    p = np.full(nodes.shape, 0.5)
+    for depth, mixture in enumerate(mixtures):
+        context = (keys >> 8) & _mask(depth)
+        at = _find(mixture.nodes, (context[:, None] << 8 | nodes).ravel()).reshape(nodes.shape)
+        if len(mixture.nodes):
+            p = np.where(at >= 0, mixture.ones[at], p)
+    return np.log10(np.where(bits == 1, p, 1 - p)).sum(1)
+
+
+def _whole_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``root`` in parts that hold all rows of each root."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= GRAMS_AT_ONCE and batch["root"].iloc[-1] != held[0]["root"].iloc[0]:
+            rows = pd.concat(held)
+            open_ = rows["root"] == rows["root"].iloc[-1]
+            yield rows[~open_]
+            held, size = [rows[open_]], int(open_.sum())
+    if size:
+        yield pd.concat(held)
+
+
+def _by_subtree(grams: DataFrame) -> DataFrame:
+    """Rows with a gram ``key`` dealt out and sorted by ``root``, the last ``TOP`` bytes of the context."""
+    root = F.shiftright("key", 8).bitwiseAND(F.lit(_mask(TOP)))
+    return grams.withColumn("root", root).repartition("root").sortWithinPartitions("root")
+
+
+def weigh_top(grams: DataFrame) -> list[Mixture]:
+    """Mixtures of the contexts shorter than ``TOP``, from all ``grams`` (``key``, ``n``)."""
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_subtrees(batches):
+            nodes, weights = weigh_levels(rows["key"].to_numpy(), rows["n"].to_numpy(), range(TOP, DEPTH + 1))[1]
+            yield pd.DataFrame({"node": nodes, "weight": weights})
+
+    handed = _by_subtree(grams).mapInPandas(weigh, "node long, weight double").groupBy("node").agg(F.sum("weight").alias("weight")).toPandas()
+    short = grams.groupBy(F.col("key").bitwiseAND(F.lit(_mask(TOP))).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    below = handed["node"].to_numpy(np.int64), handed["weight"].to_numpy(float)
+    levels, _ = weigh_levels(short["key"].to_numpy(np.int64), short["n"].to_numpy(float), range(TOP), below)
+    return mix_levels(levels, range(TOP))
+
+
+def gram_logs(grams: DataFrame, top: list[Mixture], wanted: DataFrame) -> DataFrame:
+    """Log10 probability (``log``) of the last byte of each ``wanted`` gram (``key``, distinct), seen in training or not."""
+    shared = grams.sparkSession.sparkContext.broadcast(top)
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_subtrees(batches):
+            asked, counted = rows.loc[rows["n"] == 0, "key"].to_numpy(), rows[rows["n"] > 0]
+            if len(asked):
+                depths = range(TOP, DEPTH + 1)
+                levels, _ = weigh_levels(counted["key"].to_numpy(), counted["n"].to_numpy(), depths)
+                mixtures = shared.value + mix_levels(levels, depths, shared.value[-1])
+                for start in range(0, len(asked), GRAMS_AT_ONCE):
+                    part = asked[start : start + GRAMS_AT_ONCE]
+                    yield pd.DataFrame({"key": part, "log": log10_of(part, mixtures)})
+
+    rows = grams.select("key", "n").unionByName(wanted.select("key", F.lit(0).cast("long").alias("n")))
+    return _by_subtree(rows).mapInPandas(look_up, "key long, log double")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A weighted context tree and the word counts beside it.
+    """A context tree and the word counts beside it.
 
-    ``word_counts`` (``key``, ``n``) holds every training token; the most frequent ones are also in the sorted
-    arrays ``common_keys`` and ``common_counts``.
+    ``gram_counts`` and ``word_counts`` (``key``, ``n``) hold everything seen in training, and ``top`` the mixtures of the
+    shortest contexts.  The most frequent grams are also in ``common_grams`` with their log10 probability, the most
+    frequent words in the sorted arrays ``common_keys`` and ``common_counts``.
     """
 
-    tree: ContextTree
+    gram_counts: DataFrame
+    top: list[Mixture]
+    common_grams: tuple[np.ndarray, np.ndarray]
     word_counts: DataFrame
     common_keys: np.ndarray
     common_counts: np.ndarray
@@ -223,32 +276,24 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from words.flush()
 
 
-def fit_language_model(train: DataFrame, *, min_share: float = 2.0**-17) -> LanguageModel:
+def fit_language_model(train: DataFrame, *, min_share: float = 2.0**-23) -> LanguageModel:
     """Count all texts of ``train`` (``text``; null counts as empty) and weigh the contexts.
 
-    Words are counted by a 64-bit hash.  Without training texts every bit has probability one half.
+    Words are counted by a 64-bit hash.  Words and grams with at least ``min_share`` of all occurrences are sent to
+    every task; this bounds their number and doesn't change any score.  Without training texts every bit has
+    probability one half.
     """
     counts = materialize(
         train.select("text").mapInPandas(_count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts"
     )
-    words, grams = counts.where(f"kind = {WORD}").select("key", "n"), counts.where(f"kind = {GRAM}")
+    words, grams = (counts.where(f"kind = {kind}").select("key", "n") for kind in (WORD, GRAM))
     totals = {row["kind"]: row for row in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("n").alias("distinct")).collect()}
     total, distinct = (totals[WORD]["n"], totals[WORD]["distinct"]) if totals else (0, 0)
     common = words.where(F.col("n") >= max(1.0, min_share * total)).orderBy("key").toPandas()
-    masks = F.array(*[F.lit((1 << 8 * (depth + 1)) - 1) for depth in range(DEPTH + 1)])
-    kept = (
-        grams.select(F.posexplode(masks).alias("depth", "mask"), "key", "n")
-        .groupBy("depth", F.col("key").bitwiseAND(F.col("mask")).alias("key"))
-        .agg(F.sum("n").alias("n"))
-        .withColumn("in_context", F.sum("n").over(Window.partitionBy("depth", F.shiftright("key", 8))))
-        .where(F.col("in_context") >= (min_share * totals[GRAM]["n"] if totals else 0.0))
-        .drop("in_context")
-        .toPandas()
-        .sort_values(["depth", "key"])
-    )
-    by_depth = [kept[kept["depth"] == depth] for depth in range(DEPTH + 1)]
-    tree = weigh_contexts([rows["key"].to_numpy(np.int64) for rows in by_depth], [rows["n"].to_numpy() for rows in by_depth])
-    return LanguageModel(tree, words, common["key"].to_numpy(np.int64), common["n"].to_numpy(), int(total), int(distinct))
+    top = weigh_top(grams)
+    frequent = gram_logs(grams, top, grams.where(F.col("n") >= (min_share * totals[GRAM]["n"] if totals else 0.0))).toPandas()
+    common_grams = frequent["key"].to_numpy(np.int64), frequent["log"].to_numpy(float)
+    return LanguageModel(grams, top, common_grams, words, common["key"].to_numpy(np.int64), common["n"].to_numpy(), int(total), int(distinct))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFrame:
@@ -258,10 +303,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> D
     ``score`` (log10 probability of the text), ``bits_per_byte`` (its code length) and ``unigram_score`` (log10
     probability from word counts alone, with 0.1 added to each count).  A null text counts as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.tree, model.common_keys, model.common_counts))
+    shared = docs.sparkSession.sparkContext.broadcast((model.common_grams, model.common_keys, model.common_counts))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, common_keys, common_counts = shared.value
+        common_grams, common_keys, common_counts = shared.value
+        table = HashTable(*common_grams, np.nan)
         common_logs = np.log10(common_counts + 0.1)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -269,13 +315,17 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> D
             for part in text_slices(texts, SLICE):
                 token_lists = [tokens_of(text) for text in texts[part]]
                 keys, byte_starts = gram_keys(token_lists)
-                scores = sum_by_text(tree.log10(keys), byte_starts)
+                gram_log = table.lookup(keys)
+                open_ = np.flatnonzero(np.isnan(gram_log))
+                gram_log[open_] = 0
+                ends = np.searchsorted(open_, byte_starts)
+                rare_grams = [keys[open_[a:b]] for a, b in zip(ends, ends[1:], strict=False)]
                 words, ids, starts = token_arrays(token_lists)
                 word_keys = _word_keys(words)
                 at = _find(common_keys, word_keys)
                 known = at[ids] >= 0
                 logs = np.where(at >= 0, common_logs[at] if len(common_logs) else 0.0, 0.0)
-                rare = [word_keys[own[~seen]] for own, seen in ((ids[a:b], known[a:b]) for a, b in zip(starts, starts[1:], strict=False))]
+                rare_words = [word_keys[own[~seen]] for own, seen in ((ids[a:b], known[a:b]) for a, b in zip(starts, starts[1:], strict=False))]
                 yield pd.DataFrame(
                     {
                         "row": row + np.arange(len(token_lists)),
@@ -284,31 +334,41 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> D
                         "n_tokens": np.diff(starts),
                         "n_common": sum_by_text(known.astype(np.int64), starts).astype(np.int64),
                         "common_log": sum_by_text(logs[ids], starts),
-                        "score": scores,
-                        "rare": rare,
+                        "gram_log": sum_by_text(gram_log, byte_starts),
+                        "rare_words": rare_words,
+                        "rare_grams": rare_grams,
                     }
                 )
                 row += len(token_lists)
 
-    fixed = ["row", "id", "n_bytes", "n_tokens", "n_common", "common_log", "score"]
     kind = docs.schema[key].dataType.simpleString()
-    scored = docs.select(F.col(key).alias("id"), "text").mapInPandas(
-        score, f"row long, id {kind}, n_bytes long, n_tokens long, n_common long, common_log double, score double, rare array<long>"
+    fixed = f"row long, id {kind}, n_bytes long, n_tokens long, n_common long, common_log double, gram_log double"
+    scored = materialize(
+        docs.select(F.col(key).alias("id"), "text").mapInPandas(score, f"{fixed}, rare_words array<long>, rare_grams array<long>"), "scored"
+    )
+    # Only words and grams below the share that makes them common are left to look up, so no key is hot in this join.
+    words, grams = scored.select("row", F.explode("rare_words").alias("key")), scored.select("row", F.explode("rare_grams").alias("key"))
+    word_logs = model.word_counts.select(F.lit(WORD).alias("kind"), "key", F.log10(F.col("n") + 0.1).alias("log"))
+    logs = word_logs.unionByName(gram_logs(model.gram_counts, model.top, grams.select("key").distinct()).withColumn("kind", F.lit(GRAM)))
+    looked_up = words.withColumn("kind", F.lit(WORD)).unionByName(grams.withColumn("kind", F.lit(GRAM))).join(logs, ["kind", "key"])
+    is_word = F.col("kind") == WORD
+    sums = looked_up.groupBy("row").agg(
+        F.count_if(is_word).alias("n_rare"), F.sum(F.when(is_word, F.col("log"))).alias("rare_log"), F.sum(F.when(~is_word, F.col("log"))).alias("rare_gram_log")
     )
-    # Only words below the share that makes a word common are left to look up, so no key is hot in this join.
-    looked_up = scored.select(*fixed, F.explode_outer("rare").alias("key")).join(model.word_counts, "key", "left")
-    rare_log = F.when(F.col("key").isNotNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.1))
     size = F.log10(F.lit(model.total + 0.1 * (model.distinct + 1)))
+    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
+    unknown_log = (F.col("n_tokens") - n_known) * float(np.log10(0.1))
     return (
-        looked_up.groupBy("row")
-        .agg(*[F.first(c).alias(c) for c in fixed[1:]], F.count("n").alias("n_rare"), F.coalesce(F.sum(rare_log), F.lit(0.0)).alias("rare_log"))
+        scored.drop("rare_words", "rare_grams")
+        .join(sums, "row", "left")
+        .withColumn("score", F.col("gram_log") + F.coalesce("rare_gram_log", F.lit(0.0)))
         .select(
             F.col("id").alias(key),
             "n_bytes",
             "n_tokens",
-            (F.col("n_common") + F.col("n_rare")).alias("n_known"),
+            n_known.alias("n_known"),
             "score",
             (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
-            (F.col("common_log") + F.col("rare_log") - F.col("n_tokens") * size).alias("unigram_score"),
+            (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) + unknown_log - F.col("n_tokens") * size).alias("unigram_score"),
         )
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import functools
+import math
 import os
 import random
 
@@ -105,8 +107,8 @@ def test_language_model_is_normalised_and_counts_words(docs):
     context = 0
     for byte in b"abc":
         context = context << 8 | byte
-    following = model.tree.log10(np.arange(256) | context << 8)
-    assert abs((10.0**following).sum() - 1) < 1e-6
+    following = docs.sparkSession.range(context << 8, (context << 8) + 256).toDF("key")
+    assert abs(sum(10.0 ** r["log"] for r in perplexity.gram_logs(model.gram_counts, model.top, following).collect()) - 1) < 1e-6
     rows = {row["doc_id"]: row for row in perplexity.score_texts(docs, model).collect()}
     assert len(rows) == docs.count()
     texts = {row["doc_id"]: perplexity.tokens_of(row["text"]) for row in docs.collect()}
@@ -115,6 +117,52 @@ def test_language_model_is_normalised_and_counts_words(docs):
     assert rows[63]["n_tokens"] == 1 and rows[63]["score"] == rows[64]["score"]
 
 
+def weigh_plainly(train: list[str], text: str) -> float:
+    """Log10 probability of ``text`` by context-tree weighting, one decision and context after the other."""
+
+    def steps(text: str):
+        data = b"\n" * 5 + b" ".join(perplexity.tokens_of(text))
+        for at in range(5, len(data)):
+            for bit in range(8):
+                yield data[at - 5 : at], (256 | data[at]) >> (8 - bit), data[at] >> (7 - bit) & 1
+
+    counts, longer = {}, {}
+    for context, node, bit in (step for text in train for step in steps(text)):
+        for depth in range(6):
+            counts.setdefault((context[5 - depth :], node), [0, 0])[bit] += 1
+            if depth < 5:
+                longer.setdefault((context[5 - depth :], node), set()).add((context[4 - depth :], node))
+
+    def own(place) -> float:
+        zeros, ones = counts[place]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weight(place) -> float:
+        return np.logaddexp(own(place), sum(map(weight, longer[place]))) - math.log(2) if place in longer else own(place)
+
+    total = 0.0
+    for context, node, bit in steps(text):
+        p, left = 0.0, 1.0
+        path = [place for depth in range(6) if (place := (context[5 - depth :], node)) in counts]
+        for place in path:
+            stop = 1.0 if place == path[-1] else math.exp(own(place) - math.log(2) - weight(place))
+            p, left = p + left * stop * (counts[place][1] + 0.5) / (sum(counts[place]) + 1), left * (1 - stop)
+        p = p if path else 0.5
+        total += math.log10(p if bit else 1 - p)
+    return total
+
+
+@pytest.mark.parametrize("min_share", [2.0**-23, 0.01, 1.0])
+def test_rare_contexts_count_in_full(spark, min_share):
+    rng = random.Random(3)
+    texts = [made_up_text(rng, 30) for _ in range(12)] + ["zebra quagga", "unseen ÿ"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = perplexity.fit_language_model(rows.where("doc_id < 13"), min_share=min_share)
+    for row in perplexity.score_texts(rows, model).collect():
+        assert row["score"] == pytest.approx(weigh_plainly(texts[:13], texts[row["doc_id"]]), abs=1e-6)
+
+
 def test_fingerprints_of_equal_texts_are_equal(docs):
     lexicon = fingerprints.learn_lexicon(docs)
     rows = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint_texts(docs, lexicon, ["doc_id"]).collect()}
