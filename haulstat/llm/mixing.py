@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulstat.sources.session import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = (np.sqrt(5) - 1) / 2
 BLOCK_WORDS = 256
@@ -36,8 +38,8 @@ def target_sizes(sizes: dict[str | None, int], weights: dict[str | None, float],
     return targets
 
 
-def running_start(rows: DataFrame, group: str, order: F.Column, amount: str) -> DataFrame:
-    """Add ``start``: the sum of ``amount`` over earlier rows of the group, in order of the hash ``order``.
+def running_start(rows: DataFrame, group: str, order: F.Column, ties: list[str], amount: str) -> DataFrame:
+    """Add ``start``: the sum of ``amount`` over earlier rows of the group, in order of the hash ``order``, then of ``ties``.
 
     Sums over stretches of the order come first, so that no task holds a whole group.
     """
@@ -45,7 +47,7 @@ def running_start(rows: DataFrame, group: str, order: F.Column, amount: str) ->
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     sums = rows.groupBy(group, "stretch").agg(F.sum(amount).alias("sum"))
     offsets = sums.select(group, "stretch", F.coalesce(F.sum("sum").over(before.partitionBy(group).orderBy("stretch")), F.lit(0)).alias("offset"))
-    within = F.sum(amount).over(before.partitionBy(group, "stretch").orderBy("order", "doc_id"))
+    within = F.sum(amount).over(before.partitionBy(group, "stretch").orderBy("order", *ties))
     return (
         rows.withColumn("within", F.coalesce(within, F.lit(0)))
         .join(offsets, [group, "stretch"])
@@ -97,7 +99,7 @@ def schedule(docs: DataFrame, sizes: list[int], targets: list[float], block_word
     )
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, *, seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, *, key: str | None = None, seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """How many words of each document the mix takes.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; the result has a row for each, with ``doc_id``, ``size`` (words of
@@ -105,8 +107,14 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     ``taken`` (words that it takes of the document, repeats counted).  Without ``weights`` the sources, sorted by
     code point with null last, weigh 1, 2, 3, 1, ...  A source without a given weight takes no part.  The
     sources are known by name to the caller, so their table is small.  The same rows and seed give the same mix.
+
+    Rows may share a ``doc_id`` or have none.  ``key`` names a column of ``docs`` that tells all rows apart; the
+    result then has it too.
     """
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    row = F.col(key) if key else F.monotonically_increasing_id()
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    # Stored, so that a row keeps its number however often the plan reads it.
+    sized = materialize(docs.select(row.alias("row"), "doc_id", "source", size.alias("size"), F.xxhash64("text").alias("print")), "sizes")
     sizes = {row["source"]: row["size"] for row in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     names = sorted(sizes, key=lambda name: (name is None, name or ""))
     if weights is None:
@@ -115,7 +123,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     rows = [(i, name, sizes[name], targets[name]) for i, name in enumerate(names)]
     sources = docs.sparkSession.createDataFrame(rows, "number int, source string, source_size long, target double")
     numbered = sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
-    placed = running_start(numbered, "number", F.xxhash64(F.lit(seed), "doc_id"), "size")
+    # The text takes the place of a missing id, so that such rows are shuffled as well.
+    order = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("print")))
+    placed = running_start(numbered, "number", order, ["doc_id", "print", "row"], "size")
     slots = schedule(docs, [row[2] for row in rows], [row[3] for row in rows], block_words).select("number", "block", "words")
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / block_words)
     pieces = placed.withColumn("block", F.explode(F.sequence(first, last)))
@@ -123,9 +133,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     part = F.greatest(F.least(F.col("start") + F.col("size"), offset + F.coalesce("words", F.lit(0))) - F.greatest("start", offset), F.lit(0))
     return (
         pieces.join(slots, ["number", "block"], "left")
-        .groupBy("number", "start", "doc_id", "size", "source", "source_size", "target")
+        .groupBy("row", "doc_id", "size", "source", "source_size", "target")
         .agg(F.coalesce(F.sum(part), F.lit(0)).alias("taken"))
-        .select("doc_id", "size", "source", "source_size", "target", "taken")
+        .select(*([F.col("row").alias(key)] if key else []), "doc_id", "size", "source", "source_size", "target", "taken")
     )
 
 

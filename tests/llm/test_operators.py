@@ -98,6 +98,12 @@ def test_mix_reaches_its_targets(docs):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs.repartition(5), block_words=16).collect()))
 
 
+def test_mix_has_a_row_for_each_repeated_row(spark):
+    rows = [(1, None, "a"), (1, None, "a"), (1, "", "a"), (None, "", None), (None, "", None), (2, "one two", "a"), (2, "one two", "a")]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((str(r["doc_id"]), r["size"]) for r in found) == [("1", 0)] * 3 + [("2", 2)] * 2 + [("None", 0)] * 2
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.target_sizes({"a": 10, "b": 90, "c": 900}, {"a": 1, "b": 1, "c": 1}) == {"a": 30.0, "b": 270.0, "c": 700.0}
 
