@@ -17,6 +17,11 @@ from haulstat.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a ``row`` number that tells them apart, as ids can be missing or repeated."""
+    return materialize(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the clause grammar finds toxic."""
     docs = docs.select(*COLUMNS)
@@ -30,17 +35,17 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    docs = docs.select(*COLUMNS)
-    groups = simhash.near_duplicates(docs, words=queries.SHINGLE_WORDS, max_bits=queries.MAX_BITS)
-    kept = groups.select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near duplicates; missing ids come last."""
+    docs = numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("print"), "row")
+    groups = simhash.near_duplicates(docs.select(order.alias("doc_id"), "text"), words=queries.SHINGLE_WORDS, max_bits=queries.MAX_BITS)
+    return docs.join(groups.select("component_id.row").distinct(), "row", "left_semi").select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that the sources' shares of words follow their weights."""
-    docs = docs.select(*COLUMNS)
-    return mixing.take_documents(docs, mixing.mix_sources(docs))
+    docs = numbered(docs)
+    return mixing.take_documents(docs, mixing.mix_sources(docs, key="row"), "row").select(*COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

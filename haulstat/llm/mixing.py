@@ -139,11 +139,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     )
 
 
-def take_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def take_documents(docs: DataFrame, mixed: DataFrame, key: str) -> DataFrame:
     """The documents of a mix: each as often as the mix takes it, to the nearest whole number.
 
-    Texts without words, of which a mix takes nothing, stay once.  Rows keep the columns of ``docs``.
+    ``key`` is the column that tells all rows apart, in ``docs`` and in the mix.  Texts without words, of which a mix takes nothing, stay once.  Rows keep the columns of ``docs``.
     """
     times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    counted = mixed.where(times > 0).groupBy("doc_id").agg(F.max(times).alias("_times"))
-    return docs.join(counted, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    counted = mixed.where(times > 0).select(key, times.alias("_times"))
+    return docs.join(counted, key).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)

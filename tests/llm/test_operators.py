@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from haulstat.llm import bpe, fingerprints, language, mixing, perplexity, quality, queries, simhash, top_k, toxicity
 from haulstat.llm.line_runs import drop_repeated_lines
 
@@ -104,6 +105,17 @@ def test_mix_has_a_row_for_each_repeated_row(spark):
     assert sorted((str(r["doc_id"]), r["size"]) for r in found) == [("1", 0)] * 3 + [("2", 2)] * 2 + [("None", 0)] * 2
 
 
+def test_pipeline_keeps_texts_with_missing_or_repeated_ids(spark):
+    rng = random.Random(8)
+    texts = [made_up_text(rng, 60) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[4]), (9, texts[5]), (3, texts[5])]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    expected = sorted(map(str, [*rows[:5], rows[7]]))
+    assert sorted(str((r["doc_id"], r["text"])) for r in kept.collect()) == expected
+    assert sorted(str((r["doc_id"], r["text"])) for r in corpus_pipeline.mix_to_weights(spark, kept, "").collect()) == expected
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.target_sizes({"a": 10, "b": 90, "c": 900}, {"a": 1, "b": 1, "c": 1}) == {"a": 30.0, "b": 270.0, "c": 700.0}
 
