@@ -21,8 +21,6 @@ from haulstat.llm.text import sum_by_text, text_slices, token_arrays
 WORD = regex.compile(r"\p{L}+")
 NGRAM_LENGTHS = (5, 4, 3, 2, 1)
 UNDETERMINED = "und"
-# Long words only repeat what their first letters tell; n-grams of one word are counted up to this many letters.
-LONGEST_WORD = 40
 
 
 def words_of(text: str | None) -> list[str]:
@@ -30,10 +28,13 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def ngrams(word: str, n: int) -> list[str]:
-    """Character n-grams of the word between boundary marks (single letters without marks)."""
-    marked = word[:LONGEST_WORD] if n == 1 else f"^{word[:LONGEST_WORD]}$"
-    return [marked[i : i + n] for i in range(len(marked) - n + 1)]
+def ngrams(word: str, n: int) -> Iterator[str]:
+    """Character n-grams of the word between boundary marks (single letters without marks).
+
+    They come one by one, as a clause in a script without spaces is a single long word.
+    """
+    marked = word if n == 1 else f"^{word}$"
+    return (marked[i : i + n] for i in range(len(marked) - n + 1))
 
 
 @dataclass(frozen=True)
@@ -77,8 +78,9 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, rows in batch.groupby("lang"):
             counts = Counter()
             for word, n in zip(rows["word"], rows["n"], strict=True):
-                for gram in [gram for size in NGRAM_LENGTHS for gram in ngrams(word, size)]:
-                    counts[gram] += n
+                for size in NGRAM_LENGTHS:
+                    for gram in ngrams(word, size):
+                        counts[gram] += n
             yield pd.DataFrame({"lang": lang, "word": list(counts), "n": list(counts.values())})
 
 

@@ -194,6 +194,13 @@ def test_language_of_unseen_words_comes_from_their_letters(spark):
     assert [r["lang_pred"] for r in language.predict_language(texts, model).orderBy("doc_id").collect()] == ["en", "de", "und", "und"]
 
 
+def test_letters_late_in_a_long_run_tell_its_language(spark):
+    rows = [(i, "x" * 50 + "thing", "en") for i in range(9)] + [(i + 9, "x" * 50 + "schein", "de") for i in range(9)]
+    model = language.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([(1, "q" * 60 + "thing"), (2, "q" * 60 + "schein")], "doc_id long, text string")
+    assert [r["lang_pred"] for r in language.predict_language(texts, model).orderBy("doc_id").collect()] == ["en", "de"]
+
+
 def test_clauses_weigh_what_governs_an_insult():
     weights = {"fool$": 4.0}
 
