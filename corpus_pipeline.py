@@ -49,9 +49,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document and their number."""
-    encoded = bpe.encode(docs.select("doc_id", "source", "text"), queries.vocabulary())
-    return encoded.select("doc_id", "source", "tokens", F.size("tokens").alias("n_tokens"))
+    """Token ids of each document, their number, and whether they decode to its text (to nothing if it is null)."""
+    vocabulary = queries.vocabulary()
+    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), vocabulary), vocabulary)
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return decoded.select("doc_id", "source", "tokens", F.size("tokens").alias("n_tokens"), same.alias("decodes_to_text"))
 
 
 STAGES = [

@@ -47,6 +47,14 @@ def test_bpe_matches_tiktoken_and_decodes(spark, docs):
     assert [ids.tolist() for ids in bpe.encode_texts(odd, vocabulary)] == [reference.encode_ordinary(text) for text in odd]
 
 
+def test_pipeline_tells_whether_tokens_decode_to_the_text(spark, docs, monkeypatch):
+    assert {r["decodes_to_text"] for r in corpus_pipeline.tokenize(spark, docs, "").collect()} == {True}
+    # A made-up fault: every text is encoded as another one.
+    encode = bpe.encode
+    monkeypatch.setattr(bpe, "encode", lambda rows, vocabulary: encode(rows.withColumn("text", F.lit("?")), vocabulary).withColumn("text", F.lit("!")))
+    assert {r["decodes_to_text"] for r in corpus_pipeline.tokenize(spark, docs, "").collect()} == {False}
+
+
 def test_simhash_groups_match_all_pairs(docs):
     found = {row["doc_id"]: row for row in simhash.near_duplicates(docs, words=2, max_bits=12).collect()}
     prints = {i: row["fingerprint"] % 2**64 for i, row in found.items()}
