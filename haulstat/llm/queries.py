@@ -13,11 +13,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstat.llm import bpe, language, mixing, perplexity, quality, simhash, top_k, toxicity
+from haulstat.llm import bpe, language, mixing, perplexity, quality, simhash, top_k, toxicity, whitening
+from haulstat.llm.fill_in_middle import fill_in_middle, restored
 from haulstat.llm.line_runs import drop_repeated_lines
+from haulstat.llm.sharding import assign_shards
 from haulstat.sources.tables import read_table
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
+SHARDS = 8
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -119,3 +122,44 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix with weights 1, 2, 3, 1, ... takes of every document."""
     return mixing.mix_sources(read_table(spark, sf_dir, "documents")).drop("source")
+
+
+def fill_in_middle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Form and cuts of every document's fill-in-the-middle example, with digests of it and of the text restored from it."""
+    made = fill_in_middle(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's place along the four leading components, components in 256ths, scaled to unit variance."""
+    vectors = top_k.integer_vectors(read_table(spark, sf_dir, "embeddings"), "embedding", 256)
+    model = whitening.fit_whitening(vectors, 4)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("number", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("number") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "number").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard and place of every document in eight shards that hold equally many documents and the same mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    sharded = assign_shards(docs, SHARDS, keys=("doc_id", "text_crc32"))
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
