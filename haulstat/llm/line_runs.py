@@ -82,7 +82,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Maximal runs of lines to delete: ``doc`` (hash of id and text), ``first`` and ``last`` line number.
 
     A run is deleted if it has at least ``min_words`` words and the same lines stand earlier, in order of
-    ``doc_id`` and line.
+    ``doc_id`` and line.  A copy that overlaps the earliest one, as among equal lines, loses only the lines after it.
     """
     lines = materialize(repeated_lines(docs), "lines")
     runs = materialize(candidate_runs(lines, min_words), "runs")
@@ -102,7 +102,9 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     interval = ["level", "size", "head", "tail"]
     earliest = copies.groupBy(*interval).agg(F.min("place").alias("earliest"))
     later = copies.join(earliest, interval).where("place <> earliest or (place is null) <> (earliest is null)")
-    gone = later.select("doc", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("n")).distinct()
+    overlaps = (F.col("doc") == F.col("earliest.doc")) & (F.col("start") < F.col("earliest.start") + F.col("size"))
+    begin = F.when(overlaps, F.col("earliest.start") + F.col("size")).otherwise(F.col("start"))
+    gone = later.select("doc", F.explode(F.sequence(begin, F.col("start") + F.col("size") - 1)).alias("n")).distinct()
     island = F.col("n") - F.row_number().over(Window.partitionBy("doc").orderBy("n"))
     return gone.withColumn("island", island).groupBy("doc", "island").agg(F.min("n").alias("first"), F.max("n").alias("last")).drop("island")
 
@@ -113,10 +115,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Every row is kept; a text can become empty.  Null texts stay null.  Rows equal in ``doc_id`` and ``text`` are
     one document and are treated alike.  Runs under ``min_words`` words stay, however often they repeat.
     """
-    runs = repeated_runs(docs, min_words).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
-    joined = docs.withColumn("_doc", _document_key()).join(runs.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, n: ~F.exists("_runs", lambda run: n.between(run["first"], run["last"])))
-    deleted = F.aggregate("_runs", F.lit(0), lambda total, run: total + run["last"] - run["first"] + 1)
-    return joined.withColumns(
-        {"lines_deleted": F.coalesce(deleted, F.lit(0)), "text": F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))}
-    ).select(*docs.columns, *([] if "lines_deleted" in docs.columns else ["lines_deleted"]))
+    runs = repeated_runs(docs, min_words).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    # In a struct of their own, the caller's columns can have any names.
+    joined = docs.select(F.struct(*docs.columns).alias("row"), _document_key().alias("doc")).join(runs, "doc", "left")
+    text = F.col("row")["text"]
+    kept = F.filter(F.split(text, "\n"), lambda _, n: ~F.exists("runs", lambda run: n.between(run["first"], run["last"])))
+    deleted = F.aggregate("runs", F.lit(0), lambda total, run: total + run["last"] - run["first"] + 1)
+    new = {"text": F.when(F.col("runs").isNull(), text).otherwise(F.array_join(kept, "\n")), "lines_deleted": F.coalesce(deleted, F.lit(0))}
+    names = docs.columns if "lines_deleted" in docs.columns else [*docs.columns, "lines_deleted"]
+    return joined.select(*[new.get(name, F.col("row")[name]).alias(name) for name in names])
