@@ -2,11 +2,8 @@
 
 Only terms within a band of inverse document frequency count: neither those that most texts have nor those too
 rare to tell texts apart.  A subset of that lexicon is drawn for each part of the fingerprint, and the part is
-a hash of the document's distinct terms in the subset.  The subsets shrink from half of the lexicon to a 256th, so
-that texts of any length have parts made from a few terms, which survive an edit.
-
-A part is the exclusive or of its terms' hashes.  That doesn't depend on the terms' order, so it stands for the
-hash of the sorted terms without collecting them.  Four parts of 16 bits share a long.
+a hash of the document's distinct terms in the subset, in sorted order.  The subsets shrink from half of the lexicon to a
+256th, so that texts of any length have parts made from a few terms, which survive an edit.
 """
 
 from __future__ import annotations
@@ -16,12 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulstat.sources.session import materialize
+
 LEVELS, PER_LEVEL = 8, 8
 PARTS = LEVELS * PER_LEVEL
 DIGITS = 4
-LANES = 16 // DIGITS
-WORDS = [f"word{number}" for number in range(PARTS // LANES)]
 NO_TERMS = "0" * DIGITS
+# The lexicon is sent to all tasks up to this many terms, of 16 bytes each.
+BROADCAST_TERMS = 1_000_000
 
 
 def _terms(text: str) -> F.Column:
@@ -30,21 +29,15 @@ def _terms(text: str) -> F.Column:
 
 
 def learn_lexicon(docs: DataFrame, *, least_share: float = 2.0**-12, most_share: float = 0.2) -> DataFrame:
-    """Terms found in ``least_share`` to ``most_share`` of all texts, as ``term`` (hash) and its share of each long of a fingerprint.
-
-    A text has so many terms on average; at most that many divided by ``least_share`` can reach the share, so the
-    lexicon stays small enough to be sent to every task.
-    """
+    """Terms found in ``least_share`` to ``most_share`` of all texts: ``term`` (hash) and ``subsets``, a bit for each that holds it."""
     total = docs.count()
     counted = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
-
-    def lane(part: int) -> F.Column:
-        """The term's 16-bit hash at the part's place in its long, 0 if the part's subset lacks the term."""
-        drawn = F.pmod(F.xxhash64("term", F.lit(part)), F.lit(2 << part // PER_LEVEL)) == 0
-        return F.when(drawn, F.shiftleft(F.xxhash64(F.lit(part), "term").bitwiseAND(F.lit(0xFFFF)), 16 * (LANES - 1 - part % LANES))).otherwise(F.lit(0))
-
-    words = [reduce(Column.bitwiseOR, [lane(LANES * number + i) for i in range(LANES)]).alias(name) for number, name in enumerate(WORDS)]
-    return counted.where(F.col("count").between(least_share * total, max(most_share * total, 1.0))).select("term", *words)
+    drawn = [
+        F.when(F.pmod(F.xxhash64("term", F.lit(part)), F.lit(2 << part // PER_LEVEL)) == 0, F.shiftleft(F.lit(1).cast("long"), part)).otherwise(F.lit(0))
+        for part in range(PARTS)
+    ]
+    inside = counted.where(F.col("count").between(least_share * total, max(most_share * total, 1.0)))
+    return materialize(inside.select("term", reduce(Column.bitwiseOR, drawn).alias("subsets")), "lexicon")
 
 
 def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
@@ -53,13 +46,18 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, keys: list[str]) ->
     A null text counts as empty.  A text without a term of the lexicon is fingerprinted as a whole.  Equal
     texts have equal fingerprints.
     """
+    known = F.broadcast(lexicon) if lexicon.count() <= BROADCAST_TERMS else lexicon
     hashed = texts.select(*keys, F.xxhash64(F.coalesce("text", F.lit(""))).alias("whole"), _terms("text").alias("terms"))
     rows = hashed.select(*keys, "whole", F.explode("terms").alias("term"))  # in a step of its own, or each row hashes the text again
-    found = rows.join(F.broadcast(lexicon), "term", "left")
-    summed = found.groupBy(*keys, "whole").agg(*[F.bit_xor(word).alias(word) for word in WORDS])
-    digits = F.concat(*[F.lpad(F.hex(F.coalesce(word, F.lit(0).cast("long"))), 16, "0") for word in WORDS])
-    empty = F.lit(NO_TERMS * PARTS)
-    return summed.select(*keys, F.when(digits == empty, F.hex("whole")).otherwise(digits).alias("fingerprint"))
+    listed = F.when(F.col("subsets").isNotNull(), F.struct("term", "subsets"))
+    found = rows.join(known, "term", "left").groupBy(*keys, "whole").agg(F.sort_array(F.collect_list(listed)).alias("terms"))
+
+    def part(number: Column) -> Column:
+        own = F.filter("terms", lambda term: F.getbit(term["subsets"], number) == 1)
+        return F.when(F.size(own) == 0, NO_TERMS).otherwise(F.lpad(F.hex(F.pmod(F.xxhash64(own), F.lit(16**DIGITS - 1)) + 1), DIGITS, "0"))
+
+    parts = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), part), "")
+    return found.select(*keys, F.when(F.size("terms") == 0, F.hex("whole")).otherwise(parts).alias("fingerprint"))
 
 
 def likeness(left: str, right: str) -> F.Column:
