@@ -15,9 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from haulstat.llm.text import HashTable, text_slices, token_arrays
 
@@ -25,7 +28,9 @@ from haulstat.llm.text import HashTable, text_slices, token_arrays
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.iinfo(np.int32).max
 LONG_ROW = 64
+# Bytes of text that a task encodes at a time, and that it encodes, decodes and compares at a time.
 SLICE = 4_000_000
+CHECKED_SLICE = 1_000_000
 
 
 class PairTable:
@@ -154,14 +159,21 @@ def encode_pieces(pieces: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray
     return ids, starts[order], counts[order]
 
 
-def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
-    """Token ids of each text, in order; null counts as empty.  Each distinct piece of a slice is merged once."""
+def encode_together(texts: list[str | None], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in a row, and where each text starts (one more entry than texts); null counts as empty.
+
+    Each distinct piece is merged once.
+    """
     split = regex.compile(vocabulary.pattern).findall
+    pieces, found, bounds = token_arrays(split(text or "") for text in texts)
+    ids, starts, counts = encode_pieces(pieces, vocabulary)
+    return ids[spans(starts[found], counts[found])], np.concatenate([[0], np.cumsum(counts[found])])[bounds]
+
+
+def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """Token ids of each text, in order; null counts as empty."""
     for part in text_slices(texts, SLICE):
-        pieces, found, bounds = token_arrays(split(text or "") for text in texts[part])
-        ids, starts, counts = encode_pieces(pieces, vocabulary)
-        tokens = ids[spans(starts[found], counts[found])]
-        ends = np.concatenate([[0], np.cumsum(counts[found])])[bounds]
+        tokens, ends = encode_together(texts[part], vocabulary)
         yield from (tokens[start:end] for start, end in zip(ends, ends[1:], strict=False))
 
 
@@ -194,3 +206,31 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, column: str = "tokens", to:
         return pd.Series([None if ids is None else decode_ids(ids.tolist(), shared.value) for ids in rows], dtype=object)
 
     return docs.withColumn(to, decoded(column))
+
+
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary, column: str = "tokens", check: str = "decodes_to_text") -> DataFrame:
+    """Add the token ids of ``text``, and whether they decode to it (to nothing if it is null), in one pass.
+
+    Texts are encoded, decoded and compared in small slices, so that a task holds the tokens of one slice only.  All rows are
+    kept; existing columns of these names are replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    kept = [name for name in docs.columns if name not in (column, check)]
+    rows = docs.select(*kept)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHECKED_SLICE, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(sizes)], strict=True):
+                part = batch.slice(start, end - start)
+                texts = part.column("text").to_pylist()
+                tokens, ends = encode_together(texts, shared.value)
+                same = [
+                    decode_ids(tokens[a:b].tolist(), shared.value.tokens) == (text or "").encode() for text, a, b in zip(texts, ends, ends[1:], strict=False)
+                ]
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(same)], [*kept, column, check])
+
+    schema = StructType(list(rows.schema.fields)).add(column, ArrayType(IntegerType())).add(check, BooleanType())
+    return rows.mapInArrow(encoded, schema)

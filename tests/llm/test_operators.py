@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import dataclasses
 import functools
 import math
 import os
@@ -48,11 +49,26 @@ def test_bpe_matches_tiktoken_and_decodes(spark, docs):
 
 
 def test_pipeline_tells_whether_tokens_decode_to_the_text(spark, docs, monkeypatch):
-    assert {r["decodes_to_text"] for r in corpus_pipeline.tokenize(spark, docs, "").collect()} == {True}
-    # A made-up fault: every text is encoded as another one.
-    encode = bpe.encode
-    monkeypatch.setattr(bpe, "encode", lambda rows, vocabulary: encode(rows.withColumn("text", F.lit("?")), vocabulary).withColumn("text", F.lit("!")))
-    assert {r["decodes_to_text"] for r in corpus_pipeline.tokenize(spark, docs, "").collect()} == {False}
+    good = corpus_pipeline.tokenize(spark, docs, "").collect()
+    vocabulary = queries.vocabulary()
+    assert {r["decodes_to_text"] for r in good} == {True} and len(good) == docs.count()
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert all(r["tokens"] == next(bpe.encode_texts([texts[r["doc_id"]]], vocabulary)).tolist() and r["n_tokens"] == len(r["tokens"]) for r in good)
+    # A made-up fault: the token of a single space stands for another byte.
+    broken = [b"?" if token == b" " else token for token in vocabulary.tokens]
+    monkeypatch.setattr(queries, "vocabulary", lambda: dataclasses.replace(vocabulary, tokens=broken))
+    faulty = {r["doc_id"]: r["decodes_to_text"] for r in corpus_pipeline.tokenize(spark, spark.createDataFrame([(1, "a  b", "s"), (2, "ab", "s")], "doc_id long, text string, source string"), "").collect()}
+    assert faulty == {1: False, 2: True}
+
+
+def test_checked_encoding_works_in_slices_and_keeps_other_columns(spark, docs, monkeypatch):
+    monkeypatch.setattr(bpe, "CHECKED_SLICE", 50)
+    vocabulary = queries.vocabulary()
+    plain = {str(r["doc_id"]): r["tokens"] for r in bpe.encode(docs, vocabulary).collect()}
+    extra = docs.withColumns({"tokens": F.lit("mine"), "odd": F.array(F.lit(None).cast("string"))})
+    found = bpe.encode_checked(extra, vocabulary).collect()
+    assert {str(r["doc_id"]): r["tokens"] for r in found} == plain and all(r["decodes_to_text"] and r["odd"] == [None] for r in found)
+    assert bpe.encode_checked(docs.limit(0), vocabulary).count() == 0
 
 
 def test_simhash_groups_match_all_pairs(docs):
@@ -80,6 +96,45 @@ def test_repeated_runs_are_deleted_once(spark):
     assert kept == {1: rows[0][1], 2: "other", 3: rows[2][1], 4: "", 5: None, 6: ""}
 
 
+def delete_plainly(texts: dict[int, str], min_words: int) -> dict[int, str]:
+    """Texts without later copies of repeated runs of lines, run by run."""
+    lines = {i: text.split("\n") for i, text in sorted(texts.items())}
+    runs = set()
+    for i, own in lines.items():
+        for start in range(len(own)):
+            for end in range(start + 1, len(own) + 1):
+                words = [len(line.split()) for line in own[start:end]]
+                if sum(words) >= min_words and (sum(words[1:]) < min_words or sum(words[:-1]) < min_words):
+                    runs.add((i, start, end))
+    first, gone = {}, {i: set() for i in lines}
+    for i, start, end in sorted(runs):
+        copy = tuple(lines[i][start:end])
+        if copy not in first:
+            first[copy] = (i, end)
+        else:
+            gone[i] |= set(range(max(start, first[copy][1]) if first[copy][0] == i else start, end))
+    return {i: "\n".join(line for n, line in enumerate(own) if n not in gone[i]) for i, own in lines.items()}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_repeated_runs_match_brute_force(spark, seed):
+    rng = random.Random(seed)
+    pool = ["a b c", "d e", "f", "g h i j", "", "k l"][: 3 + seed]
+    texts = {i: "\n".join(rng.choice(pool) for _ in range(rng.randint(1, 14))) for i in range(25)} | {99: "\n".join(["a b c"] * 20)}
+    rows = [(i, text, i, "mine") for i, text in texts.items()] * 2  # every row twice
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc long, runs string").repartition(4)
+    found = drop_repeated_lines(docs, min_words=6).collect()
+    expected = delete_plainly(texts, 6)
+    assert sorted((r["doc_id"], r["text"]) for r in found) == sorted([*expected.items()] * 2)
+    assert {(r["doc"] == r["doc_id"], r["runs"]) for r in found} == {(True, "mine")}
+
+
+def test_first_of_overlapping_copies_stays(spark):
+    line = "one two three four five six seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(1, "\n".join([line] * 20), None)], "doc_id long, text string, lines_deleted string")
+    assert [tuple(r) for r in drop_repeated_lines(docs).collect()] == [(1, "\n".join([line] * 5), 15)]
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 9, (300, 6))
@@ -195,6 +250,19 @@ def test_fingerprints_of_equal_texts_are_equal(docs):
     assert len(rows) == docs.count() and rows[0] == rows[60] != rows[1] and rows[63] == rows[64]
 
 
+def test_fingerprint_parts_hash_the_sorted_terms_of_each_subset(spark, docs):
+    lexicon = fingerprints.learn_lexicon(docs, least_share=0.03)
+    subsets = {r["term"]: r["subsets"] % 2**64 for r in lexicon.collect()}
+    found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint_texts(docs, lexicon, ["doc_id"]).collect()}
+    terms = docs.select("doc_id", F.array_distinct(F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda word: F.xxhash64(word))).alias("terms")).collect()
+    wanted = [(r["doc_id"], part, sorted(t for t in r["terms"] if subsets.get(t, 0) >> part & 1)) for r in terms for part in range(fingerprints.PARTS)]
+    parts = spark.createDataFrame([(i, p, [(t, subsets[t] - 2**64 * (subsets[t] >> 63)) for t in own]) for i, p, own in wanted], "i long, p int, own array<struct<term long, subsets long>>")
+    for row in parts.select("i", "p", F.size("own").alias("size"), (F.pmod(F.xxhash64("own"), F.lit(65535)) + 1).alias("hash")).collect():
+        if len(found[row["i"]]) == 4 * fingerprints.PARTS:
+            assert found[row["i"]][4 * row["p"] : 4 * row["p"] + 4] == (f"{row['hash']:04X}" if row["size"] else "0000")
+    assert sum(len(value) == 4 * fingerprints.PARTS for value in found.values()) > 40
+
+
 def test_language_of_unseen_words_comes_from_their_letters(spark):
     rows = [(i, "the thing is there", "en") for i in range(9)] + [(i + 9, "der schein ist schon", "de") for i in range(9)]
     model = language.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
