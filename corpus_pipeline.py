@@ -23,14 +23,14 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the clause grammar finds toxic."""
+    """Drop the documents that the clause grammar finds toxic; null and empty texts, and repeated rows, are scored like any other."""
     docs = docs.select(*COLUMNS)
     model = toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir, "toxic"))
     return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < queries.TOXIC_FROM).select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated passages from the texts; every document stays."""
+    """Delete later copies of repeated passages from the texts; every row stays, with a null text if it had one."""
     return drop_repeated_lines(docs.select(*COLUMNS)).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
@@ -43,17 +43,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that the sources' shares of words follow their weights."""
+    """Leave out or repeat documents so that the sources' shares of words follow their weights; texts without words stay once."""
     docs = numbered(docs)
     return mixing.take_documents(docs, mixing.mix_sources(docs, key="row"), "row").select(*COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, their number, and whether they decode to its text (to nothing if it is null)."""
-    vocabulary = queries.vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), vocabulary), vocabulary)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "source", "tokens", F.size("tokens").alias("n_tokens"), same.alias("decodes_to_text"))
+    encoded = bpe.encode_checked(docs.select("doc_id", "source", "text"), queries.vocabulary())
+    return encoded.select("doc_id", "source", "tokens", F.size("tokens").alias("n_tokens"), "decodes_to_text")
 
 
 STAGES = [
