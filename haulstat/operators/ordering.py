@@ -40,3 +40,29 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         .drop("_mid", "_part", "_offset")
     )
     return out
+
+
+def with_rank(df: DataFrame, value: Column, groups: Sequence[str] = (), name: str = "rank") -> DataFrame:
+    """Add the rank of each row within its ``groups``: 1 + the rows of the group with a greater ``value``.
+
+    Ties share a rank and gaps follow; a NULL value has a NULL rank, and NULL groups are groups of their own.
+    All rows are numbered once, by group and falling value.  Where a value first stands, less where its group
+    starts, is its rank, so no task needs a whole group.
+    """
+    keys = [f"_group{i}" for i in range(len(groups))]
+    rows = df.select(F.struct(*df.columns).alias("_row"), *[F.col(g).alias(k) for g, k in zip(groups, keys)], value.alias("_value"))
+    placed = with_position(rows, [*[F.asc_nulls_first(k) for k in keys], F.desc_nulls_last("_value")], "_place")
+    ties = placed.where(F.col("_value").isNotNull()).groupBy(*keys, "_value").agg(F.min("_place").alias("_first"))
+    if groups:
+        starts = ties.groupBy(*keys).agg(F.min("_first").alias("_start"))
+        ties = _join_same(ties, starts, keys).withColumn("_first", F.col("_first") - F.col("_start") + 1)
+    ranked = _join_same(placed, ties.select(*keys, "_value", "_first"), [*keys, "_value"], "left")
+    kept = [F.col("_row")[c].alias(c) for c in df.columns if c != name]
+    return ranked.select(*kept, F.col("_first").cast("int").alias(name))
+
+
+def _join_same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL; the keys come from ``left``."""
+    renamed = right.withColumnsRenamed({k: f"{k}_other" for k in keys})
+    condition = [F.col(k).eqNullSafe(F.col(f"{k}_other")) for k in keys]
+    return left.join(renamed, condition, how).drop(*[f"{k}_other" for k in keys])

@@ -160,3 +160,48 @@ SELECT usdot_num, legal_name, power_units, drivers, complaints,
        CASE WHEN drivers > 0 THEN complaints / drivers END AS complaints_per_driver
 FROM j
 """
+
+RATING_THEMES_SQL = r"""
+WITH latest AS (
+       SELECT arg_max(struct_pack(rating := review_rating, body := review_text), scraped_at) AS r FROM customer_reviews GROUP BY review_id),
+     used AS (SELECT row_number() OVER () AS id, r.rating AS review_rating, r.body AS body FROM latest WHERE r.rating IS NOT NULL AND r.body <> ''),
+     phrases AS (SELECT id, review_rating, unnest(string_split_regex(body, '[^\p{L}''\s\p{Z}]+')) AS phrase FROM used),
+     listed AS (
+       SELECT id, review_rating, list_transform(list_filter(string_split_regex(phrase, '[\s\p{Z}]+'), lambda w: w <> ''), lambda w: lower(w)) AS words FROM phrases),
+     placed AS (SELECT id, review_rating, words, unnest(range(1, len(words) + 1)) AS i FROM listed),
+     pairs AS (SELECT id, review_rating, words[i] AS word, words[i + 1] AS following FROM placed),
+     kept AS (SELECT word FROM (SELECT DISTINCT word FROM pairs) w WHERE length(word) > 1 AND word NOT IN (SELECT lower(word) FROM stop_words)),
+     terms AS (
+       SELECT DISTINCT id, review_rating, word AS term FROM pairs WHERE word IN (FROM kept)
+       UNION ALL
+       SELECT DISTINCT id, review_rating, word || ' ' || following FROM pairs WHERE word IN (FROM kept) AND following IN (FROM kept)),
+     counted AS (SELECT review_rating, term, count(*) AS reviews FROM terms GROUP BY 1, 2),
+     sizes AS (SELECT review_rating, count(*) AS size FROM used GROUP BY 1)
+SELECT c.review_rating, c.term, c.reviews, c.reviews / s.size AS share,
+       c.reviews / s.size / (sum(c.reviews) OVER (PARTITION BY c.term) / (SELECT count(*) FROM used)) AS lift
+FROM counted c JOIN sizes s USING (review_rating)
+"""
+
+
+def _outcomes(table: str, key: str, parent: str) -> str:
+    """Outcomes of one table's rows; copies of a whole row beyond the first are repeats."""
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows_read, count(*) FILTER (outcome = 'accepted') AS accepted,
+       count(*) FILTER (outcome = 'null_key') AS null_key, count(*) FILTER (outcome = 'orphan_key') AS orphan_key,
+       count(*) FILTER (outcome = 'repeat') AS repeat
+FROM (SELECT CASE WHEN {key} IS NULL THEN 'null_key' WHEN {key} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL) THEN 'orphan_key'
+                  WHEN row_number() OVER (PARTITION BY t) > 1 THEN 'repeat' ELSE 'accepted' END AS outcome FROM {table} t) judged
+"""
+
+
+VALIDATED_LOAD_SQL = "UNION ALL".join(
+    _outcomes(table, key, parent)
+    for table, key, parent in (
+        ("company_profiles", "google_id", "company_profiles"),
+        ("customer_reviews", "google_id", "company_profiles"),
+        ("carrier_registry", "usdot_num", "carrier_registry"),
+        ("carrier_snapshots", "usdot_num", "carrier_registry"),
+        ("carrier_safety", "usdot_num", "carrier_registry"),
+        ("carrier_complaints", "usdot_num", "carrier_registry"),
+    )
+)

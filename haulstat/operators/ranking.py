@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulstat.functions.numeric import bayesian_average, nan_to_null, utc_day
+from haulstat.operators.ordering import with_rank
 from haulstat.sources.session import materialize
 
 PROFILE_COLUMNS = ["google_id", "name", "type", "category", "us_state", "city"]
@@ -85,67 +86,14 @@ def rollup_with_bayesian(reviews: DataFrame) -> DataFrame:
     return with_bayesian_average(rollup).select("google_id", "rating", "number_of_reviews", "bayesian_average")
 
 
-SCORE_BUCKETS = 1024
-
-
-def locality_ranks(ranking: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
-    """(us_state, city, bayesian_average, rank) for every distinct non-null score of each locality.
-
-    rank = 1 + rows of the same locality with a strictly greater score.  No
-    step gathers a whole locality into one task, even one holding most rows:
-    rows are first counted per (locality, score), so ties collapse map-side;
-    scores are then cut into ``buckets`` ranges at global quantiles, and the
-    rows above a score are the rows in higher buckets of its locality (a
-    running sum over at most ``buckets`` rows per locality) plus the rows with
-    greater scores in its own bucket (a running sum over one bucket's distinct
-    scores).
-    """
-    loc = ["us_state", "city"]
-    scored = ranking.where(F.col("bayesian_average").isNotNull())
-    counts = scored.groupBy(*loc, "bayesian_average").agg(F.count(F.lit(1)).alias("_n"))
-    probabilities = [i / buckets for i in range(1, buckets)]
-    cuts = scored.approxQuantile("bayesian_average", probabilities, 1.0 / (4 * buckets)) if probabilities else []
-    edges = sorted(set(cuts))
-    bucket = F.lit(0)
-    if edges:
-        bucket = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e < F.col("bayesian_average")))
-    counts = counts.withColumn("_b", bucket)
-    per_bucket = counts.groupBy(*loc, "_b").agg(F.sum("_n").alias("_bn"))
-    above = Window.partitionBy(*loc).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_higher_buckets", F.coalesce(F.sum("_bn").over(above), F.lit(0)))
-    inside = Window.partitionBy(*loc, "_b").orderBy(F.desc("bayesian_average")).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_higher_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    joined = counts.alias("c").join(
-        per_bucket.alias("p"),
-        [F.col("c.us_state").eqNullSafe(F.col("p.us_state")), F.col("c.city").eqNullSafe(F.col("p.city")), F.col("c._b") == F.col("p._b")],
-    )
-    return joined.select(
-        F.col("c.us_state").alias("us_state"),
-        F.col("c.city").alias("city"),
-        F.col("c.bayesian_average").alias("bayesian_average"),
-        (F.lit(1) + F.col("p._higher_buckets") + F.col("c._higher_inside")).cast("int").alias("rank"),
-    )
-
-
 def rank_by_locality(ranking: DataFrame, k: int | None = None) -> DataFrame:
     """Rank within each (us_state, city): 1 + rows of the locality with a strictly greater score.
 
-    Ties share a rank; a NULL score gets a NULL rank; with ``k`` only ranks up
-    to ``k`` are kept.  Ranks come from :func:`locality_ranks` and are joined
-    back on (locality, score), NULL localities matching NULL.
+    Ties share a rank; a NULL score gets a NULL rank; with ``k`` only ranks up to ``k`` are kept.  NULL
+    localities are localities of their own.
     """
-    ranks = locality_ranks(ranking)
-    r = ranks.alias("k")
-    base = ranking.alias("b")
-    cond = [
-        F.col("b.us_state").eqNullSafe(F.col("k.us_state")),
-        F.col("b.city").eqNullSafe(F.col("k.city")),
-        F.col("b.bayesian_average") == F.col("k.bayesian_average"),
-    ]
-    ranked = base.join(r, cond, "left").select(*[F.col(f"b.{c}").alias(c) for c in ranking.columns], F.col("k.rank").alias("rank"))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
-    return ranked
+    ranked = with_rank(ranking, F.col("bayesian_average"), ["us_state", "city"])
+    return ranked if k is None else ranked.where(F.col("rank") <= k)
 
 
 def locality(spark: SparkSession, us_state: str, city: str | None = None) -> DataFrame:

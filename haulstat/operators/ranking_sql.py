@@ -88,3 +88,26 @@ SELECT google_id, CAST(date_trunc('month', CAST(scraped_at AS DATE)) AS DATE) AS
        max(reviews) AS number_of_reviews, count(*) AS review_rows
 FROM customer_reviews WHERE google_id IS NOT NULL GROUP BY 1, 2
 """
+
+RANKING_HISTORY_SQL = """
+WITH reviews AS (
+       SELECT google_id, reviews, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating,
+              CAST(date_trunc('month', CAST(scraped_at AS DATE)) AS DATE) AS month
+       FROM customer_reviews),
+     months AS (
+       SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM reviews),
+     standings AS (
+       SELECT m.month, r.google_id, avg(r.rating) AS rating, max(r.reviews) AS number_of_reviews
+       FROM months m JOIN reviews r ON r.month <= m.month
+       WHERE r.google_id IN (SELECT google_id FROM company_profiles) GROUP BY 1, 2),
+     priors AS (SELECT month, avg(rating) AS m, avg(number_of_reviews) AS c FROM standings GROUP BY month),
+     scored AS (
+       SELECT s.*, CASE WHEN p.c + s.number_of_reviews <> 0
+                        THEN (p.c * p.m + s.number_of_reviews * s.rating) / (p.c + s.number_of_reviews) END AS bayesian_average
+       FROM standings s JOIN priors p USING (month)),
+     ranked AS (
+       SELECT *, CASE WHEN bayesian_average IS NOT NULL THEN
+                   CAST(rank() OVER (PARTITION BY month ORDER BY round(bayesian_average, 6) DESC NULLS LAST) AS INTEGER) END AS rank
+       FROM scored)
+SELECT *, lag(rank) OVER (PARTITION BY google_id ORDER BY month) - rank AS rank_change FROM ranked
+"""

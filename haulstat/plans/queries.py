@@ -486,3 +486,50 @@ def overwrite_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     registry = read_table(spark, sf_dir, T.REGISTRY)
     sinks.overwrite_table(registry, "carrier_registry_current")
     return sinks.overwrite_table(registry.select("usdot_num", "legal_name", "phy_state"), "carrier_registry_current")
+
+
+# --- company tables from several jobs ------------------------------------------------
+
+from haulstat.operators import rank_history, scorecards, themes  # noqa: E402
+from haulstat.plans import validation  # noqa: E402
+
+
+def ranking_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rank_history.ranking_history(read_table(spark, sf_dir, T.PROFILES), read_table(spark, sf_dir, T.REVIEWS))
+
+
+def rating_themes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return themes.rating_themes(read_table(spark, sf_dir, T.REVIEWS), read_table(spark, sf_dir, T.STOP_WORDS))
+
+
+def consolidated_company_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score companies by ratings and sentiment together into ``<warehouse>/haulstat/consolidated_company_score``."""
+    scores = scorecards.consolidated_company_score(
+        read_table(spark, sf_dir, T.PROFILES), ranking_table(spark, sf_dir), company_sentiment_table(spark, sf_dir)
+    )
+    return sinks.overwrite_path(scores, f"{output_root(spark)}/consolidated_company_score")
+
+
+def company_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Put scores and registry records together into ``<warehouse>/haulstat/company_scorecard``."""
+    cards = scorecards.company_scorecard(
+        read_table(spark, sf_dir, T.PROFILES),
+        consolidated_company_score(spark, sf_dir),
+        crosswalk_table(spark, sf_dir),
+        read_table(spark, sf_dir, T.REGISTRY),
+        read_table(spark, sf_dir, T.SAFETY),
+        read_table(spark, sf_dir, T.COMPLAINTS),
+    )
+    return sinks.overwrite_path(cards, f"{output_root(spark)}/company_scorecard")
+
+
+def locality_sentiment_leaders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return scorecards.locality_sentiment_leaders(
+        read_table(spark, sf_dir, T.PROFILES), ranking_table(spark, sf_dir), company_sentiment_table(spark, sf_dir)
+    )
+
+
+def validated_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Split the source tables into clean and quarantined rows under ``<warehouse>/haulstat/validated``."""
+    tables = {name: read_table(spark, sf_dir, name) for name in T.SOURCE_TABLES}
+    return validation.validated_load(tables, f"{output_root(spark)}/validated")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,22 +86,11 @@ def test_sort_by_score_positions(spark, folder):
     assert all(s is None for s in scores[len(present):])
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 1024])
-def test_locality_ranks_with_a_hot_locality(spark, buckets):
-    import random
-
-    rng = random.Random(5)
-    # Made-up ranking rows: one locality holds most rows, scores repeat, some are NULL.
-    rows = []
-    for i in range(3000):
-        state, city = ("Texas", "Dallas") if i % 3 else (rng.choice(["Ohio", None]), rng.choice(["Akron", "Dallas", None]))
-        score = None if i % 97 == 0 else round(rng.uniform(1, 5), 1)
-        rows.append((f"g{i}", state, city, score))
-    df = spark.createDataFrame(rows, "google_id string, us_state string, city string, bayesian_average double")
-    got = {(r.us_state, r.city, r.bayesian_average): r.rank for r in ranking.locality_ranks(df, buckets).collect()}
-    want = {}
-    for _, s, c, v in rows:
-        if v is None:
-            continue
-        want[(s, c, v)] = 1 + sum(1 for _, s2, c2, v2 in rows if s2 == s and c2 == c and v2 is not None and v2 > v)
-    assert got == want
+def test_locality_ranks_with_a_hot_locality(spark):
+    rng = random.Random(3)
+    rows = [("Texas" if i % 10 else None, "Dallas" if i % 7 else None, rng.choice([None, *(n / 8 for n in range(40))])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "us_state string, city string, bayesian_average double").repartition(6)
+    for row in ranking.rank_by_locality(df).distinct().collect():
+        own = [score for state, city, score in rows if (state, city) == (row["us_state"], row["city"]) and score is not None]
+        score = row["bayesian_average"]
+        assert row["rank"] == (None if score is None else 1 + sum(other > score for other in own))
