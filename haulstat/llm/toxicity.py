@@ -1,15 +1,17 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Three small transducers are composed:
-
-1. the *lexicon* reads a word and writes its class (insult, threat, target, negation, reported speech, clause
-   end, other) with a weight.  Insult weights are learned: a word takes the weight of its most telling stem,
-   the log-odds of finding that stem in toxic rather than in clean training texts;
-2. the *scope* transducer reads classes and writes each insult or threat scaled by what governs it: less just
-   after a negation or once the clause reports someone's speech, more when the clause names a target;
-3. the *clause* transducer adds the scaled weights up and writes one score at each clause end.
-
-A logistic curve fitted on training texts turns a text's clause scores into a probability.
+A lexicon gives each word a class (insult, threat, target, negation, reported speech, clause end, other).  Insult weights are
+learned: a word takes the weight of its most telling stem, the log-odds of finding that stem in toxic rather than
+in clean training texts.  Five small transducers read classes, write classes, and scale what they let through:
+
+1. *negation*: an insult soon after a negation counts little, a threat not at all;
+2. *threat*: a verb of violence is a threat only near a target ("kill you", "dich töten");
+3. *insult*: an insult that follows another one closely counts more;
+4. *target*: an insult in a clause that names a target counts more;
+5. *report*: what follows a verb of speech is quoted and counts half.
+
+They are composed into one table, which reads each clause once and writes its score.  A logistic curve fitted on training
+texts turns a text's clause scores into a probability.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,13 +40,13 @@ THREATS = "kill hurt destroy punish matar matarte destruir tuer frapper détruir
 INSULTS = "idiot idiota imbécile idiotisch moron stupid estúpido stupide dumm fool loser scum worthless pathetic disgusting"
 
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
+THREAT_WEIGHT = 3.0
 CLOSED = {
-    word: (kind, 0.0 if kind != THREAT else 3.0)
+    word: (kind, THREAT_WEIGHT if kind == THREAT else 0.0)
     for kind, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS))
     for word in words.split()
 } | {mark: (END, 0.0) for mark in ".!?;\n"}
 STEM_LENGTHS = range(3, 11)
-NEGATION_REACH = 2
 FEATURES = 4
 
 
@@ -68,24 +71,77 @@ def classify_word(word: str, weights: dict[str, float]) -> tuple[int, float]:
     return (INSULT, weight) if weight > 0 else (OTHER, 0.0)
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """A deterministic transducer: for each state and class read, the next state, the class written and a factor.
+
+    State 0 is the start.
+    """
+
+    moves: np.ndarray
+    writes: np.ndarray
+    factors: np.ndarray
+
+
+def transducer(states: int, arcs: dict[tuple[int, int], tuple[int, int, float]], fade: dict[int, int] | None = None) -> Transducer:
+    """``arcs`` maps (state, class read) to (next state, class written, factor).
+
+    Any other class passes unchanged; the state then becomes what ``fade`` has for it, or stays, and is 0 after a clause end.
+    """
+    rows = [[arcs.get((state, kind), (0 if kind == END else (fade or {}).get(state, state), kind, 1.0)) for kind in range(END + 1)] for state in range(states)]
+    moves, writes, factors = np.moveaxis(np.array(rows), 2, 0)
+    return Transducer(moves.astype(int), writes.astype(int), factors)
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """The transducer that passes what ``first`` writes to ``second``; factors multiply."""
+    size = len(second.moves)
+    read = first.writes[:, None, :]
+    state = np.arange(size)[None, :, None]
+    moves = first.moves[:, None, :] * size + second.moves[state, read]
+    shape = (len(first.moves) * size, END + 1)
+    return Transducer(moves.reshape(shape), second.writes[state, read].reshape(shape), (first.factors[:, None, :] * second.factors[state, read]).reshape(shape))
+
+
+def clause_grammar() -> Transducer:
+    """The composed grammar.  A fading state counts down the words for which something is still near."""
+    near = {2: 1, 1: 0}
+    negation = {(state, NEGATION): (2, NEGATION, 1.0) for state in range(3)}
+    negation |= {(state, INSULT): (state - 1, INSULT, 0.3) for state in (1, 2)} | {(state, THREAT): (state - 1, OTHER, 1.0) for state in (1, 2)}
+    # States 1 to 3: a target was named that many words ago or less; 4 to 6: a verb of violence awaits its target.
+    threat = {(state, TARGET): (3, TARGET, 1.0) for state in range(4)} | {(state, TARGET): (3, THREAT, 1.0) for state in (4, 5, 6)}
+    threat |= {(state, THREAT): (6, OTHER, 1.0) for state in (0, 4, 5, 6)} | {(state, THREAT): (0, THREAT, 1.0) for state in (1, 2, 3)}
+    insult = {(0, INSULT): (2, INSULT, 1.0)} | {(state, INSULT): (2, INSULT, 1.3) for state in (1, 2)}
+    target = {(state, TARGET): (1, TARGET, 1.0) for state in (0, 1)} | {(1, INSULT): (1, INSULT, 1.2)}
+    report = {(state, REPORT): (1, REPORT, 1.0) for state in (0, 1)} | {(1, kind): (1, kind, 0.5) for kind in (INSULT, THREAT)}
+    parts = [
+        transducer(3, negation, near),
+        transducer(7, threat, {1: 0, 2: 1, 3: 2, 4: 0, 5: 4, 6: 5}),
+        transducer(3, insult, near),
+        transducer(2, target),
+        transducer(2, report),
+    ]
+    return reduce(compose, parts)
+
+
+GRAMMAR = clause_grammar()
+# Next state, factor of the word's own weight, and weight of a threat that it completes, by state and class.
+STEPS = [
+    list(zip(moves, np.where(writes == INSULT, factors, 0.0).tolist(), np.where(writes == THREAT, factors * THREAT_WEIGHT, 0.0).tolist(), strict=True))
+    for moves, writes, factors in zip(GRAMMAR.moves.tolist(), GRAMMAR.writes, GRAMMAR.factors, strict=True)
+]
+
+
 def clause_scores(kinds: list[int], weights: list[float]) -> list[float]:
-    """The scope and clause transducers: scores of the clauses that hold an insult or a threat."""
-    scores, total, negated, reported, targeted = [], 0.0, 0, False, False
-    for kind, weight in [*zip(kinds, weights, strict=True), (END, 0.0)]:
-        if kind == END:
-            if total:
-                scores.append(total * (1.2 if targeted else 1.0))
-            total, negated, reported, targeted = 0.0, 0, False, False
-        elif kind in (INSULT, THREAT):
-            total += weight * (0.3 if negated else 1.0) * (0.5 if reported else 1.0)
-        elif kind == NEGATION:
-            negated = NEGATION_REACH + 1
-        elif kind == REPORT:
-            reported = True
-        elif kind == TARGET:
-            targeted = True
-        negated = max(0, negated - 1)
-    return scores
+    """Scores of the clauses in which the grammar matches an insult or a threat."""
+    scores, total, state = [], 0.0, 0
+    for kind, weight in zip(kinds, weights, strict=True):
+        state, factor, threat = STEPS[state][kind]
+        total += weight * factor + threat
+        if kind == END and total:
+            scores.append(total)
+            total = 0.0
+    return [*scores, total] if total else scores
 
 
 def clause_features(texts: list[str | None], stem_weights: dict[str, float]) -> np.ndarray:
@@ -100,6 +156,8 @@ def clause_features(texts: list[str | None], stem_weights: dict[str, float]) ->
         for i in np.flatnonzero(hits):
             own = ids[starts[i] : starts[i + 1]]
             scores = clause_scores(kinds[own].tolist(), weights[own].tolist())
+            if not scores:
+                continue
             total = sum(scores)
             out[part.start + i] = (math.log1p(total), max(scores), math.log1p(1000 * total / (len(own) + 50)), math.log1p(len(scores)))
     return out

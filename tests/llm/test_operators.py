@@ -285,14 +285,51 @@ def test_clauses_weigh_what_governs_an_insult():
 
     assert score("you fool") > score("a fool") > score("he said fool") > 0
     assert score("not fool") < score("a fool") and score("a tool. you") == 0
+    assert score("a fool fool") > 2 * score("a fool") and score("not a b fool") == score("a fool")
 
 
-@pytest.mark.parametrize(("run", "column", "least"), [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.9)])
-def test_held_out_accuracy(spark, run, column, least):
+@pytest.mark.parametrize(
+    ("text", "threat"),
+    [
+        ("i will kill you", True), ("ich werde dich heute töten", True), ("kill the old process", False), ("i will not kill you", False),
+        ("kill it. you", False), ("kill a b c d you", False), ("you must kill", True), ("", False),
+    ],
+)  # made up
+def test_threats_need_a_target_nearby(text, threat):
+    assert (toxicity.clause_features([text], {})[0, 1] > 0) == threat
+
+
+def test_composition_reads_what_the_first_transducer_writes():
+    words = toxicity.TARGET, toxicity.INSULT, toxicity.NEGATION, toxicity.OTHER, toxicity.THREAT, toxicity.REPORT, toxicity.END
+    rng = random.Random(2)
+
+    def any_transducer(states: int) -> toxicity.Transducer:
+        return toxicity.transducer(states, {(s, w): (rng.randrange(states), rng.choice(words), rng.choice([0.5, 1.0, 2.0])) for s in range(states) for w in words})
+
+    first, second = any_transducer(3), any_transducer(4)
+    both = toxicity.compose(first, second)
+    one = two = joint = 0
+    for word in rng.choices(words, k=300):
+        middle, factor = first.writes[one, word], first.factors[one, word]
+        expected = second.writes[two, middle], factor * second.factors[two, middle]
+        assert (both.writes[joint, word], both.factors[joint, word]) == expected
+        one, two, joint = first.moves[one, word], second.moves[two, middle], both.moves[joint, word]
+
+
+def test_held_out_quality(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(F.col(column).isNotNull())
-    right = run(spark, folder).where("held_out").join(labels, "doc_id").agg(F.avg((F.col("predicted") == F.col(column)).cast("int")))
-    assert right.first()[0] >= least
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null")
+    right = queries.quality_scores(spark, folder).where("held_out").join(labels, "doc_id").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
+    assert right.first()[0] >= 0.9
+
+
+def test_held_out_toxicity_by_precision_and_recall(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
+    counts = {(r["predicted"], r["toxic"]): r["count"] for r in held_out.groupBy("predicted", "toxic").count().collect()}
+    found, missed, false = counts.get((1, 1), 0), counts.get((0, 1), 0), counts.get((1, 0), 0)
+    assert found / (found + false) >= 0.75 and found / (found + missed) >= 0.75
 
 
 def test_models_without_labels(spark, docs):
