@@ -390,7 +390,11 @@ from haulstat.operators import graph  # noqa: E402
 
 
 def phone_and_fuzzy_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return linkage.phone_and_fuzzy_links(join_on_phone(spark, sf_dir), crosswalk_table(spark, sf_dir))
+    """Phone links; only carriers without one are compared by similarity."""
+    snapshots, profiles = _link_inputs(spark, sf_dir)
+    phone = join_on_phone(spark, sf_dir).select("usdot_num", "google_id")
+    unlinked = snapshots.join(phone, "usdot_num", "left_anti")
+    return linkage.phone_and_fuzzy_links(phone, linkage.company_crosswalk(unlinked, profiles, 73))
 
 
 def company_entity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haulstat.functions.lcs import lcs_matrix, lcs_pairs, ratio_scores, token_sort_scores
+from haulstat.functions.lcs import lcs_matrix, lcs_pairs, lcs_selected, ratio_scores, shared_characters, token_sort_scores
 from haulstat.operators import cleaning, linkage
 from haulstat.plans import queries as Q
 
@@ -139,3 +139,43 @@ def test_hand_sized_best_match(spark):
     assert out == [(1, "g1", 100), (2, "g1", 100)]
     empty = linkage.fuzzy_best_match(left, right.where("false"), "google_id", 73, 1)
     assert empty.count() == 0
+
+
+def test_shared_characters_leave_out_no_match(sf001, spark):
+    lefts = [r[0] for r in linkage.snapshot_keys(spark.read.parquet(f"{sf001}/carrier_snapshots.parquet")).select("sorted_key").distinct().collect() if r[0]]
+    rights = [r[0] for r in linkage.profile_keys(spark.read.parquet(f"{sf001}/company_profiles.parquet")).select("sorted_key").distinct().collect() if r[0]]
+    lefts, rights = [*lefts, "aab", "漢字"], [*rights, "abb", "字漢"]
+    lengths = lcs_matrix(lefts, rights)
+    assert (shared_characters(lefts, rights) >= lengths).all()
+    sizes = [np.array(list(map(len, keys))) for keys in (lefts, rights)]
+    matches = set(zip(*np.nonzero(ratio_scores(lengths, sizes[0][:, None], sizes[1][None, :]) >= 73)))
+    rows, cols = linkage.possible_pairs(lefts, rights, 73)
+    assert matches <= set(zip(rows, cols)) and len(rows) < len(lefts) * len(rights) / 4
+    assert lcs_selected(lefts, rights, rows, cols).tolist() == lengths[rows, cols].tolist()
+
+
+def test_candidates_stay_level_as_tables_grow(spark, sf001):
+    from .conftest import data_dir
+
+    found = []
+    for base in (sf001, data_dir("sf0.1")):
+        lefts = linkage.snapshot_keys(spark.read.parquet(f"{base}/carrier_snapshots.parquet")).select(F.col("sorted_key").alias("lkey")).distinct()
+        rights = linkage.profile_keys(spark.read.parquet(f"{base}/company_profiles.parquet")).select(F.col("sorted_key").alias("rkey")).distinct()
+        found.append(linkage.similar_key_pairs(lefts, rights).count() / lefts.count())
+    assert found[1] < 2 * found[0]  # ten times the companies
+
+
+def test_a_block_of_equal_trigrams_stays_whole(spark):
+    # Made-up keys: forty that differ only in how often a word repeats, more than a block holds.
+    rights = spark.createDataFrame([("abcabc" * n,) for n in range(2, 42)], "rkey string")
+    pairs = linkage.similar_key_pairs(spark.createDataFrame([("abcabcabc",)], "lkey string"), rights)
+    assert pairs.count() == 40
+
+
+def test_phone_links_come_first(spark, odd_dir, sf001):
+    for base in (sf001, odd_dir):
+        phone = {(r.usdot_num, r.google_id) for r in Q.join_on_phone(spark, base).collect()}
+        linked = {number for number, _ in phone}
+        fuzzy = {(r.usdot_num, r.google_id) for r in Q.crosswalk_table(spark, base).collect() if r.usdot_num not in linked}
+        found = Q.phone_and_fuzzy_crosswalk(spark, base).collect()
+        assert sorted((r.usdot_num, r.google_id, r.method) for r in found) == sorted([(*p, "phone") for p in phone] + [(*p, "fuzzy") for p in fuzzy])
