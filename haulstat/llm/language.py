@@ -93,14 +93,11 @@ def _table(counts: pd.DataFrame, languages: list[str], smooth: float, sizes: np.
     return dict(zip(terms, range(len(terms)), strict=True)), np.log(table / (sizes + smooth * len(terms)))
 
 
-def fit_language(
-    train: DataFrame, *, rows_per_language: int = 2_000, min_count: int = 3, max_terms: int = 100_000
-) -> LanguageModel:
+def fit_language(train: DataFrame, *, rows_per_language: int = 2_000, min_count: int = 3) -> LanguageModel:
     """Learn from ``train`` (``doc_id``, ``text``, ``lang``; rows with a null in either of the last two teach nothing).
 
-    About ``rows_per_language`` texts at most are used for each language.  A word or n-gram counts as known from
-    ``min_count`` occurrences in a language on, and each language keeps its ``max_terms`` most frequent ones of
-    either kind, so the model's size is bounded by the number of languages.
+    About ``rows_per_language`` texts at most are used for each language, which bounds the model's size.  Every word and
+    n-gram with at least ``min_count`` occurrences in a language counts as known.
     """
     train = train.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {row["lang"]: row["count"] for row in train.groupBy("lang").count().collect()}
@@ -122,11 +119,8 @@ def fit_language(
         tables = []
         for counted, smooth in ((words, 0.1), (grams, 0.5)):
             total = {row["lang"]: row["n"] for row in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-            kept = [
-                counted.where((F.col("lang") == lang) & (F.col("n") >= min_count)).orderBy(F.desc("n"), "word").limit(max_terms).toPandas()
-                for lang in languages
-            ]
-            tables += _table(pd.concat(kept), languages, smooth, np.array([total.get(lang, 0) for lang in languages]))
+            kept = counted.where(F.col("n") >= min_count).orderBy("lang", F.desc("n"), "word").toPandas()
+            tables += _table(kept, languages, smooth, np.array([total.get(lang, 0) for lang in languages]))
         grams.unpersist()
     finally:
         words.unpersist()
