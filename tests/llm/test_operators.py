@@ -252,14 +252,15 @@ def test_fingerprints_of_equal_texts_are_equal(docs):
 
 def test_fingerprint_parts_hash_the_sorted_terms_of_each_subset(spark, docs):
     lexicon = fingerprints.learn_lexicon(docs, least_share=0.03)
-    subsets = {r["term"]: r["subsets"] % 2**64 for r in lexicon.collect()}
+    size = lexicon.count() // 2 + 1
+    places = {(r["term"] % size, r["term"] % 2**64 >> 58) for r in lexicon.collect()}
     found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint_texts(docs, lexicon, ["doc_id"]).collect()}
-    terms = docs.select("doc_id", F.array_distinct(F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda word: F.xxhash64(word))).alias("terms")).collect()
-    wanted = [(r["doc_id"], part, sorted(t for t in r["terms"] if subsets.get(t, 0) >> part & 1)) for r in terms for part in range(fingerprints.PARTS)]
-    parts = spark.createDataFrame([(i, p, [(t, subsets[t] - 2**64 * (subsets[t] >> 63)) for t in own]) for i, p, own in wanted], "i long, p int, own array<struct<term long, subsets long>>")
-    for row in parts.select("i", "p", F.size("own").alias("size"), (F.pmod(F.xxhash64("own"), F.lit(65535)) + 1).alias("hash")).collect():
-        if len(found[row["i"]]) == 4 * fingerprints.PARTS:
-            assert found[row["i"]][4 * row["p"] : 4 * row["p"] + 4] == (f"{row['hash']:04X}" if row["size"] else "0000")
+    words = F.array_distinct(F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda word: F.xxhash64(word)))
+    terms = {r[0]: sorted(t for t in r[1] if (t % size, t % 2**64 >> 58) in places) for r in docs.select("doc_id", words).collect()}
+    wanted = [(i, part, [t for t in own if not t & mask]) for i, own in terms.items() for part, mask in enumerate(fingerprints.subset_masks())]
+    hashed = spark.createDataFrame(wanted, "i long, p int, own array<long>").select("i", "p", F.size("own").alias("size"), (F.pmod(F.xxhash64("own"), F.lit(65535)) + 1).alias("hash"))
+    for row in hashed.where(F.col("i").isin([i for i, own in terms.items() if own])).collect():
+        assert found[row["i"]][4 * row["p"] : 4 * row["p"] + 4] == (f"{row['hash']:04X}" if row["size"] else "0000")
     assert sum(len(value) == 4 * fingerprints.PARTS for value in found.values()) > 40
 
 
