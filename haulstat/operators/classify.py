@@ -33,9 +33,10 @@ def classify_chunked(df: DataFrame, model: ChunkModel, id_column: str = "review_
     """Label of the first chunk and mean confidence over all chunks, per row with text.
 
     The model runs once per chunk, in Arrow batches; rows are regrouped by a
-    per-row id, so repeated input rows stay separate.
+    per-row id that travels with ``id_column``, so repeated input rows stay separate.
     """
-    rows = df.where(has_text(text)).withColumn("_row", F.monotonically_increasing_id())
+    row = F.struct(F.monotonically_increasing_id().alias("number"), F.col(id_column).alias("id"))
+    rows = df.where(has_text(text)).select(row.alias("_row"), text)
     chunks = chunk_text(rows, "_row", text, size)
 
     def predict(pieces: pd.Series) -> pd.DataFrame:
@@ -49,7 +50,7 @@ def classify_chunked(df: DataFrame, model: ChunkModel, id_column: str = "review_
         F.avg("p.confidence").alias("confidence"),
         F.count(F.lit(1)).cast("int").alias("chunks"),
     )
-    return rows.select("_row", id_column).join(per_row, "_row").select(id_column, "label", "confidence", "chunks")
+    return per_row.select(F.col("_row.id").alias(id_column), "label", "confidence", "chunks")
 
 
 def punctuation_model(pieces: pd.Series) -> pd.DataFrame:

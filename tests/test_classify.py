@@ -23,6 +23,13 @@ def test_first_chunk_label_and_mean_confidence(spark):
     assert got == [("r1", "5 stars", 0.7, 2), ("r1", "5 stars", 0.9, 1), ("r2", "1 star", 0.5, 2)]
 
 
+def test_labels_stay_with_their_review_after_a_shuffle(spark):
+    rows = [(f"a{i}" if i % 2 else f"b{i}", ("a" if i % 2 else "b") * (i + 1)) for i in range(600)]
+    df = spark.createDataFrame(rows, "review_id string, review_text string").repartition(7)
+    found = classify.classify_chunked(df, _position_model).collect()
+    assert len(found) == 600 and all((r.label == "5 stars") == r.review_id.startswith("a") for r in found)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_star_classifier_beats_baselines_on_held_out_reviews(spark, folder):
     from .conftest import data_dir
