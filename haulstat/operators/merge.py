@@ -1,13 +1,9 @@
-"""Keyed tables maintained by merging batches, newest row per key winning.
+"""Current-state tables built from dated batches, the newest row per key winning.
 
-Rows live in buckets by a hash of their key, and each bucket has two slots.  A merge reads the buckets that
-the batch touches, writes each one's new rows to its spare slot, and then commits by storing which slot of each
-bucket is current.  A merge that stops before its commit leaves the table as it was.  Untouched buckets are not
-rewritten, and the table takes at most twice the space of its rows.
-
-The row with the greatest ordering value wins, so applying a batch again changes nothing, whichever stream or
-checkpoint delivers it.  One writer at a time may merge.  A frame of the current rows stays valid through one
-further merge.
+Each batch is a partition of a Parquet folder, named by a column of the rows such as the day of a scrape.  A batch
+that arrives again replaces its own partition, so merging it twice changes nothing, and a backfill of many batches is a
+single write.  The current table is one aggregation over the stored batches, which Spark combines inside each
+task first.  The order of arrival doesn't matter: a late batch never overrides newer rows.
 """
 
 from __future__ import annotations
@@ -16,94 +12,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from haulstat.operators.history import latest_per_key
 from haulstat.sources.tables import read_if_present
 
-BUCKET, SLOT = "merge_bucket", "merge_slot"
-STATE_SCHEMA = "version long, slots array<int>, turn int"
-
-
-class KeyedTable:
-    """A table under ``path`` with one row per ``key``, that with the greatest ``order``.
-
-    ``buckets`` counts when the table is first written: choose it so that a bucket's rows suit a few tasks.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: str, buckets: int = 16):
-        self.spark = spark
-        self.rows_path = f"{path.rstrip('/')}/rows"
-        self.state_path = f"{path.rstrip('/')}/state"
-        self.keys = [key] if isinstance(key, str) else list(key)
-        self.order = order
-        self.buckets = buckets
+BATCH = "merge_batch"
 
-    def _state(self) -> tuple[int, list[int]] | None:
-        """Number of the last committed merge and the current slot of each bucket."""
-        states = read_if_present(self.spark, self.state_path, STATE_SCHEMA)
-        last = states.orderBy(F.desc("version")).first() if states is not None else None
-        return (last["version"], last["slots"]) if last else None
 
-    def _commit(self, version: int, slots: list[int]) -> None:
-        """Store the state beside the one before it, which counts until this one is complete."""
-        slot_array = F.array(*[F.lit(slot) for slot in slots])
-        state = self.spark.range(0, 1, 1, 1).select(
-            F.lit(version).cast("long").alias("version"), slot_array.alias("slots"), F.lit(version % 2).alias("turn")
-        )
-        _replace_partitions(state, self.state_path, ["turn"])
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(BATCH, StringType())])
 
-    def _current(self, slots: list[int]) -> DataFrame:
-        return self.spark.read.parquet(self.rows_path).where(F.col(SLOT) == _slot_of_bucket(slots))
 
-    def current(self) -> DataFrame | None:
-        """The rows as of the last committed merge; None before the first."""
-        state = self._state()
-        return self._current(state[1]).drop(BUCKET, SLOT) if state else None
+def pending_batches(rows: DataFrame, path: str, batch: Column) -> DataFrame:
+    """Rows whose batch isn't stored under ``path`` yet: what a run that stopped part-way still has to merge.
 
-    def merge(self, batch: DataFrame) -> None:
-        """Insert the rows of ``batch`` with new keys, and replace older rows by newer ones."""
-        state = self._state()
-        version, slots = state or (0, [0] * self.buckets)
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(len(slots))).cast("int")
-        newest = latest_per_key(batch, self.keys, self.order).persist()
-        try:
-            touched = [row[0] for row in newest.select(bucket).distinct().collect()]
-            if not touched:
-                return
-            rows = newest
-            if state:
-                stored = self._current(slots).where(F.col(BUCKET).isin(touched)).drop(BUCKET, SLOT)
-                rows = latest_per_key(stored.unionByName(newest), self.keys, self.order)
-            spare = [1 - slot for slot in slots]
-            placed = rows.withColumn(BUCKET, bucket).withColumn(SLOT, _slot_of_bucket(spare))
-            _replace_partitions(placed.hint("rebalance", BUCKET), self.rows_path, [BUCKET, SLOT])
-        finally:
-            newest.unpersist()
-        self._commit(version + 1, [spare[i] if i in touched else slot for i, slot in enumerate(slots)])
-
-
-def _slot_of_bucket(slots: list[int]) -> Column:
-    return F.element_at(F.array(*[F.lit(slot) for slot in slots]), F.col(BUCKET) + 1)
-
-
-def _replace_partitions(rows: DataFrame, path: str, columns: list[str]) -> None:
-    """Write ``rows`` over the partitions that they fall in; other partitions stay."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(path)
+    A partition appears whole or not at all, so a stored batch is complete.
+    """
+    stored = read_if_present(rows.sparkSession, path, _with_batch(rows.schema))
+    if stored is None:
+        return rows
+    name = F.coalesce(batch.cast("string"), F.lit(""))
+    return rows.join(stored.select(F.coalesce(BATCH, F.lit("")).alias(BATCH)).distinct(), name == F.col(BATCH), "left_anti")
 
 
-def merge_stream(
-    stream: DataFrame, table: KeyedTable, checkpoint: str, trigger_available_now: bool = True
-) -> DataFrame:
-    """Merge every micro-batch of ``stream`` into ``table``; return the current table when the source is drained."""
+def merge_batches(rows: DataFrame, path: str, batch: Column) -> None:
+    """Store each batch of ``rows`` whole, in place of an earlier delivery of the same batch."""
+    named = rows.withColumn(BATCH, batch.cast("string"))
+    writer = named.hint("rebalance", BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BATCH).parquet(path)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start() if trigger_available_now else writer.start()
-    query.awaitTermination()
-    current = table.current()
-    if current is None:
-        raise RuntimeError("the stream delivered no rows")
-    return current
+def current_rows(spark: SparkSession, path: str, schema: StructType, key: str | Sequence[str], order: str) -> DataFrame:
+    """One row per key from all stored batches: that with the greatest ``order``."""
+    return latest_per_key(spark.read.schema(_with_batch(schema)).parquet(path).drop(BATCH), key, order)

@@ -1,64 +1,64 @@
-"""Keyed tables and the review dedup across stops, new checkpoints and failed reads, on small made-up rows."""
+"""Merged batches and the review dedup across repeats, stops, new checkpoints and failed reads, on small made-up rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from haulstat.operators.merge import KeyedTable, merge_stream
+from haulstat.operators.merge import current_rows, merge_batches, pending_batches
 from haulstat.streaming.jobs import review_stream_dedup
 
 SCHEMA = "id long, day int, name string"
+DAYS = [(i, day, f"{i} on {day}") for day in range(4) for i in range(day, day + 5)]
 
 
-def rows_of(table: KeyedTable) -> set[tuple]:
-    return {tuple(row) for row in table.current().select("id", "day", "name").collect()}
-
-
-def stream_of(spark, folder: str, batches: list[list[tuple]], schema: str = SCHEMA):
+def stream_of(spark, folder: str, batches: list[list[tuple]], schema: str):
     """A stream that delivers each of ``batches`` as a micro-batch."""
     for number, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/part={number}")
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
 
 
-def test_a_new_checkpoint_adds_to_an_old_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), "id", "day", buckets=4)
-    days = [[(i, day, f"{i} on {day}") for i in range(day, day + 5)] for day in range(4)]
-    merge_stream(stream_of(spark, str(tmp_path / "a"), days), table, str(tmp_path / "check-a"))
-    want = {i: (i, day, name) for rows in days for i, day, name in rows}
-    assert rows_of(table) == set(want.values())
-    later = [[(2, 9, "newer"), (50, 0, "added"), (7, 0, "older")]]
-    merge_stream(stream_of(spark, str(tmp_path / "b"), later), table, str(tmp_path / "check-b"))
-    want |= {2: (2, 9, "newer"), 50: (50, 0, "added")}
-    assert rows_of(table) == set(want.values())
+def current(spark, path: str, rows) -> set[tuple]:
+    return {tuple(row) for row in current_rows(spark, path, rows.schema, "id", "day").collect()}
+
 
+def newest(rows: list[tuple]) -> set[tuple]:
+    return set({i: (i, day, name) for i, day, name in sorted(rows, key=lambda row: row[1])}.values())
 
-def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
-    table = KeyedTable(spark, str(tmp_path / "table"), "id", "day", buckets=2)
-    table.merge(spark.createDataFrame([(i, 0, "old") for i in range(9)], SCHEMA))
-    batch = spark.createDataFrame([(i, 1, "new") for i in range(4)], SCHEMA)
 
-    def stop(*_):
-        raise KeyboardInterrupt
+def test_batches_in_any_order_and_again_give_the_newest_rows(spark, tmp_path):
+    path, rows = str(tmp_path / "table"), spark.createDataFrame(DAYS, SCHEMA)
+    for day in (2, 0, 3, 1, 0, 2):
+        merge_batches(rows.where(F.col("day") == day), path, F.col("day"))
+    assert current(spark, path, rows) == newest(DAYS)
+    assert spark.read.parquet(path).count() == len(DAYS)  # a repeated batch replaced its own rows
 
-    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(table, "_commit", stop)
-        table.merge(batch)
-    assert rows_of(table) == {(i, 0, "old") for i in range(9)}
-    table.merge(batch)
-    assert rows_of(table) == {(i, int(i < 4), "new" if i < 4 else "old") for i in range(9)}
+
+def test_a_stopped_run_goes_on_with_the_batches_it_had_not_stored(spark, tmp_path):
+    undated = (90, None, "a row without a day")
+    path, rows = str(tmp_path / "table"), spark.createDataFrame([*DAYS, undated], SCHEMA)
+    assert pending_batches(rows, path, F.col("day")).count() == len(DAYS) + 1
+    merge_batches(rows.where("day < 2 or day is null"), path, F.col("day"))
+    left = pending_batches(rows, path, F.col("day"))
+    assert {row.day for row in left.collect()} == {2, 3}
+    merge_batches(left, path, F.col("day"))
+    assert pending_batches(rows, path, F.col("day")).count() == 0
+    assert {row for row in current(spark, path, rows) if row[1] is not None} == newest(DAYS)
 
 
 def test_a_failed_read_is_not_an_empty_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), "id", "day")
-    table.merge(spark.createDataFrame([(1, 0, "kept")], SCHEMA))
-    broken = tmp_path / "table" / "state" / "turn=0"
+    path, rows = tmp_path / "table", spark.createDataFrame(DAYS, SCHEMA)
+    merge_batches(rows, str(path), F.col("day"))
+    broken = path / "merge_batch=9"
     broken.mkdir()
     (broken / "part-0.parquet").write_bytes(b"deliberately not Parquet")
     with pytest.raises(Exception, match="(?i)parquet"):
-        table.merge(spark.createDataFrame([(2, 0, "lost?")], SCHEMA))
+        pending_batches(rows, str(path), F.col("day")).count()
+    with pytest.raises(Exception, match="(?i)parquet"):
+        current(spark, str(path), rows)
 
 
 def test_dedup_with_a_new_checkpoint_emits_no_id_twice(spark, tmp_path):
