@@ -13,16 +13,7 @@ from pyspark.sql import functions as F
 
 from haulstat.functions.text import has_text, word_and_bang_tokens
 from haulstat.operators.history import latest_per_key
-from haulstat.operators.sentiment import (
-    NEGATORS,
-    chunk_text,
-    english_lexicon_map,
-    graded_hits,
-    intensifier_map,
-    mean_of_hits,
-    with_language,
-    with_sign_polarity,
-)
+from haulstat.operators.sentiment import NEGATORS, chunk_text, graded_hit_rows, with_multilingual_polarity
 from haulstat.sources.session import materialize
 
 ChunkModel = Callable[[pd.Series], pd.DataFrame]
@@ -71,25 +62,20 @@ FEATURES = ["graded", "signed", "has_sign", "tokens", "bangs", "negators", "posi
 
 
 def star_features(reviews: DataFrame, lexicon: DataFrame, intensifiers: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Text features of each review: both polarity scores and simple token counts."""
-    tagged = with_language(reviews, stop_words)
-    signed = with_sign_polarity(tagged, lexicon, out="sign_polarity")
-    hits = signed.withColumns(
-        {
-            "_toks": word_and_bang_tokens("review_text"),
-            "_lex": english_lexicon_map(lexicon),
-            "_int": intensifier_map(intensifiers),
-        }
-    ).withColumn("_hits", graded_hits(F.col("_toks"), F.col("_lex"), F.col("_int")))
-    graded = hits.withColumn("graded", mean_of_hits(F.col("review_text"), F.col("_hits")))
+    """Text features of each review, one row per ``review_id``: both polarity scores and simple token counts."""
+    signed = with_multilingual_polarity(reviews, lexicon, stop_words, out="sign_polarity")
+    hits = graded_hit_rows(reviews, ["review_id"], lexicon, intensifiers).groupBy("review_id").agg(
+        F.avg("v").alias("graded"),
+        F.count_if(F.col("v") > 0).cast("double").alias("positive_hits"),
+        F.count_if(F.col("v") < 0).cast("double").alias("negative_hits"),
+        F.min("v").alias("lowest_hit"),
+        F.max("v").alias("highest_hit"),
+    )
+    found = signed.join(hits, "review_id", "left").withColumn("_toks", word_and_bang_tokens("review_text"))
     toks = F.col("_toks")
-    return graded.select(
+    return found.select(
         *signed.columns,
-        "graded",
-        F.size(F.filter("_hits", lambda v: v > 0)).cast("double").alias("positive_hits"),
-        F.size(F.filter("_hits", lambda v: v < 0)).cast("double").alias("negative_hits"),
-        F.coalesce(F.array_min("_hits"), F.lit(0.0)).alias("lowest_hit"),
-        F.coalesce(F.array_max("_hits"), F.lit(0.0)).alias("highest_hit"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in hits.columns[1:]],
         F.coalesce("sign_polarity", F.lit(0.0)).alias("signed"),
         F.col("sign_polarity").isNotNull().cast("double").alias("has_sign"),
         F.size(toks).cast("double").alias("tokens"),

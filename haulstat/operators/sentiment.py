@@ -1,12 +1,10 @@
 """Review text scoring: graded English polarity, sign-based multilingual polarity,
 stop-word language detection, translation routing, chunking and roll-ups.
 
-Word lists (lexicon, intensifiers, stop words) are tables.  While a list is at
-most ``MAX_LOOKUP_ENTRIES`` rows it becomes a map built by a scalar subquery:
-Spark evaluates it once and ships it with the tasks, so scoring is one narrow
-stage over the reviews with no join and no shuffle.  A larger list is joined
-instead: tokens are exploded with their neighbours, joined to the list, and the
-hits are aggregated back per review row.
+Word lists (lexicon, intensifiers, stop words) are tables of any size.  Every scorer explodes the tokens of each text,
+joins them to the lists and aggregates the hits, so Spark picks the join by the list's size and all work stays in
+generated code.  Scores return to the rows by a digest of the text: equal texts share a score, and nothing depends on
+row numbers that a recomputed task could assign anew.
 """
 
 from __future__ import annotations
@@ -18,199 +16,85 @@ from haulstat.functions.numeric import bayesian_average
 from haulstat.functions.text import has_text, word_and_bang_tokens, word_tokens
 from haulstat.sources.session import materialize
 
-# Word lists up to this many rows are scored with an in-memory map.
-MAX_LOOKUP_ENTRIES = 1_000_000
-
 # Negators: these words, and any token ending in "n't", flip a following hit.
 NEGATORS = ("no", "not", "never")
 
 
-def _fits(df: DataFrame, limit: int = MAX_LOOKUP_ENTRIES) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def _is_negator(token: Column) -> Column:
     return F.coalesce(token.isin(*NEGATORS) | token.endswith("n't"), F.lit(False))
 
 
-def _empty_text_null(text: Column, value: Column) -> Column:
-    return F.when(has_text(text), value)
-
-
-# --- lookup maps -------------------------------------------------------------------
-
-def english_lexicon_map(lexicon: DataFrame, lang: str = "en") -> Column:
-    """map<word, polarity> of one language, as a scalar subquery."""
-    rows = lexicon.where(F.col("lang") == lang).select("word", "polarity").dropDuplicates(["word"])
-    return rows.select(F.map_from_entries(F.collect_list(F.struct("word", "polarity")))).scalar()
-
-
-def intensifier_map(intensifiers: DataFrame) -> Column:
-    rows = intensifiers.select("word", "intensity").dropDuplicates(["word"])
-    return rows.select(F.map_from_entries(F.collect_list(F.struct("word", "intensity")))).scalar()
-
-
-def stop_word_map(stop_words: DataFrame) -> Column:
-    """map<word, sorted array of languages listing it>."""
-    rows = stop_words.groupBy("word").agg(F.array_sort(F.collect_set("lang")).alias("langs"))
-    return rows.select(F.map_from_entries(F.collect_list(F.struct("word", "langs")))).scalar()
-
-
-def lexicon_sign_map(lexicon: DataFrame) -> Column:
-    """map<lang, map<word, sign of polarity>> over non-zero polarities."""
-    rows = lexicon.where(F.col("polarity") != 0).dropDuplicates(["lang", "word"])
-    per_lang = rows.groupBy("lang").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", F.signum("polarity").alias("s")))).alias("m")
-    )
-    return per_lang.select(F.map_from_entries(F.collect_list(F.struct("lang", "m")))).scalar()
-
-
-# --- scoring expressions -------------------------------------------------------------
-
-def graded_hits(tokens: Column, lexicon: Column, intensifiers: Column) -> Column:
-    """Value of every lexicon hit among ``tokens`` (a column reference), in order.
-
-    ``lexicon`` and ``intensifiers`` are map columns.  See
-    :func:`with_review_polarity` for the rules.  Each token is looked up once:
-    the first pass stores the lookups in a struct per token, the second
-    combines them.
-    """
-
-    def facts(tok: Column, i: Column) -> Column:
-        prev = F.coalesce(F.get(tokens, i - 1), F.lit(""))
-        return F.struct(
-            F.try_element_at(lexicon, tok).alias("hit"),
-            F.try_element_at(intensifiers, prev).alias("inten"),
-            _is_negator(prev).alias("neg1"),
-            _is_negator(F.coalesce(F.get(tokens, i - 2), F.lit(""))).alias("neg2"),
-            F.coalesce(F.get(tokens, i + 1) == "!", F.lit(False)).alias("bang"),
-        )
-
-    def value(f: Column) -> Column:
-        hit, inten = f.getField("hit"), f.getField("inten")
-        negated = F.when(inten.isNotNull(), f.getField("neg2")).otherwise(f.getField("neg1"))
-        scaled = (
-            F.when(inten.isNull() & ~negated, hit)
-            .when(inten.isNull(), hit * -0.5)
-            .when(~negated, hit * inten)
-            .otherwise(hit / inten * -0.5)
-        )
-        shouted = F.when(f.getField("bang"), scaled * 1.25).otherwise(scaled)
-        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), shouted))
-
-    found = F.filter(F.transform(tokens, facts), lambda f: f.getField("hit").isNotNull())
-    return F.transform(found, value)
-
-
-def mean_of_hits(text: Column, hits: Column) -> Column:
-    """Mean of ``hits`` (a column reference), 0.0 when empty, NULL for NULL or "" text."""
-    mean = F.when(F.size(hits) == 0, F.lit(0.0)).otherwise(
-        F.aggregate(hits, F.lit(0.0), lambda acc, v: acc + v) / F.size(hits)
-    )
-    return _empty_text_null(text, mean)
-
-
-def stop_word_languages(tokens: Column, stop_words: Column) -> Column:
-    """One entry per (token, language listing it as a stop word)."""
-    none = F.array().cast("array<string>")
-    return F.flatten(F.transform(tokens, lambda t: F.coalesce(F.try_element_at(stop_words, t), none)))
-
-
-def detected_language_expr(text: Column, langs: Column) -> Column:
-    """Language with the most stop-word hits, ties to the smallest code; NULL without hits.
-
-    ``langs`` is a column reference to :func:`stop_word_languages` of the text.
-    """
-    scored = F.transform(
-        F.array_distinct(langs),
-        lambda lang: F.struct((-F.size(F.filter(langs, lambda x: x == lang))).alias("neg"), lang.alias("lang")),
-    )
-    return _empty_text_null(text, F.when(F.size(langs) > 0, F.array_min(scored).getField("lang")))
-
-
-def sign_hits(text: Column, lang: Column, signs: Column) -> Column:
-    """Signs of the text's tokens found in its language's lexicon."""
-    words = F.try_element_at(signs, F.coalesce(lang, F.lit("")))
-    return F.filter(F.transform(word_tokens(text), lambda t: F.try_element_at(words, t)), lambda v: v.isNotNull())
-
-
-def sign_polarity_expr(text: Column, lang: Column, hits: Column, no_hit: float | None = None) -> Column:
-    """Mean of ``hits`` (a column reference to :func:`sign_hits`); ``no_hit`` when empty."""
-    mean = F.aggregate(hits, F.lit(0.0), lambda acc, v: acc + v) / F.size(hits)
-    no_hit_value = F.lit(no_hit).cast("double")
-    return _empty_text_null(
-        text, F.when(lang.isNull() | (F.size(hits) == 0), no_hit_value).otherwise(mean)
-    )
+def _neighbour_tokens(toks: Column) -> Column:
+    """Array of (tok, prev, prev2, next) structs built from shifted copies of ``toks`` (a column reference)."""
+    n = F.size(toks)
+    empty = F.array(F.lit(""))
+    prev = F.concat(empty, F.slice(toks, 1, F.greatest(n - 1, F.lit(0))))
+    prev2 = F.concat(empty, empty, F.slice(toks, 1, F.greatest(n - 2, F.lit(0))))
+    nxt = F.concat(F.slice(toks, 2, F.greatest(n - 1, F.lit(0))), empty)
+    return F.arrays_zip(toks.alias("tok"), prev.alias("prev"), prev2.alias("prev2"), nxt.alias("next"))
 
 
-# --- join-based scoring for word lists too large to hold in memory ------------------
-
-def _exploded_tokens(rows: DataFrame, text: str, tokenizer) -> DataFrame:
-    toks = tokenizer(F.col(text))
-    return rows.select(
-        "_rid",
-        F.posexplode(toks).alias("pos", "tok"),
-        toks.alias("_toks"),
-    ).select(
-        "_rid",
-        "tok",
-        F.coalesce(F.get("_toks", F.col("pos") - 1), F.lit("")).alias("prev"),
-        F.coalesce(F.get("_toks", F.col("pos") - 2), F.lit("")).alias("prev2"),
-        F.coalesce(F.get("_toks", F.col("pos") + 1), F.lit("")).alias("next"),
+def graded_hit_rows(df: DataFrame, keys: list[str], lexicon: DataFrame, intensifiers: DataFrame, text: str = "review_text") -> DataFrame:
+    """One row per lexicon hit: ``keys`` plus the hit's value ``v`` under the rules of :func:`with_review_polarity`."""
+    tokenized = df.select(*keys, word_and_bang_tokens(text).alias("_toks"))
+    toks = tokenized.select(*keys, F.explode(_neighbour_tokens(F.col("_toks"))).alias("t")).select(
+        *keys, "t.tok", "t.prev", "t.prev2", "t.next"
     )
-
-
-def _graded_by_join(df: DataFrame, text: str, lexicon: DataFrame, intensifiers: DataFrame, out: str) -> DataFrame:
-    rows = materialize(df.withColumn("_rid", F.monotonically_increasing_id()))
-    toks = _exploded_tokens(rows, text, word_and_bang_tokens)
     lex = lexicon.where(F.col("lang") == "en").select(F.col("word").alias("tok"), "polarity").dropDuplicates(["tok"])
     ints = intensifiers.select(F.col("word").alias("prev"), "intensity").dropDuplicates(["prev"])
     hits = toks.join(lex, "tok").join(ints, "prev", "left")
-    inten = F.col("intensity")
+    inten, hit = F.col("intensity"), F.col("polarity")
     negated = F.when(inten.isNotNull(), _is_negator(F.col("prev2"))).otherwise(_is_negator(F.col("prev")))
-    hit = F.col("polarity")
     scaled = (
         F.when(inten.isNull() & ~negated, hit)
         .when(inten.isNull(), hit * -0.5)
         .when(~negated, hit * inten)
         .otherwise(hit / inten * -0.5)
     )
-    v = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.when(F.col("next") == "!", scaled * 1.25).otherwise(scaled)))
-    per_row = hits.groupBy("_rid").agg(F.avg(v).alias("_mean"))
-    return (
-        rows.join(per_row, "_rid", "left")
-        .withColumn(out, _empty_text_null(F.col(text), F.coalesce(F.col("_mean"), F.lit(0.0))))
-        .drop("_rid", "_mean")
-    )
+    shouted = F.when(F.col("next") == "!", scaled * 1.25).otherwise(scaled)
+    return hits.select(*keys, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), shouted)).alias("v"))
 
 
-def _language_by_join(df: DataFrame, text: str, stop_words: DataFrame, out: str) -> DataFrame:
-    rows = materialize(df.withColumn("_rid", F.monotonically_increasing_id()))
-    toks = rows.select("_rid", F.explode(word_tokens(F.col(text))).alias("tok"))
-    sw = stop_words.select(F.col("word").alias("tok"), "lang").distinct()
-    counts = toks.join(sw, "tok").groupBy("_rid", "lang").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("_rid").agg(F.min(F.struct((-F.col("n")).alias("neg"), "lang")).alias("b"))
-    return (
-        rows.join(best, "_rid", "left")
-        .withColumn(out, _empty_text_null(F.col(text), F.col("b.lang")))
-        .drop("_rid", "b")
-    )
+def _text_key(text: str) -> Column:
+    """Digest of a text; NULL if it is NULL or "", so that such rows meet no score."""
+    return F.when(has_text(text), F.sha2(F.col(text), 256))
 
 
-def _signs_by_join(df: DataFrame, text: str, lang: str, lexicon: DataFrame, out: str, no_hit: float | None) -> DataFrame:
-    rows = materialize(df.withColumn("_rid", F.monotonically_increasing_id()))
-    toks = rows.select("_rid", F.col(lang).alias("lang"), F.explode(word_tokens(F.col(text))).alias("word"))
-    lex = lexicon.where(F.col("polarity") != 0).select("lang", "word", F.signum("polarity").alias("s")).dropDuplicates(["lang", "word"])
-    per_row = toks.join(lex, ["lang", "word"]).groupBy("_rid").agg(F.avg("s").alias("_mean"))
-    value = F.coalesce(F.col("_mean"), F.lit(no_hit).cast("double"))
-    return (
-        rows.join(per_row, "_rid", "left")
-        .withColumn(out, _empty_text_null(F.col(text), F.when(F.col(lang).isNotNull(), value)))
-        .drop("_rid", "_mean")
-    )
+def _words(df: DataFrame, text: str, *keys: str) -> DataFrame:
+    """One row per word: ``_text``, ``keys`` and ``word``.  The digest is taken before the words part, once for each text."""
+    texts = df.select(_text_key(text).alias("_text"), *keys, word_tokens(text).alias("_words"))
+    return texts.select("_text", *keys, F.explode("_words").alias("word"))
+
+
+def _add_scores(df: DataFrame, scores: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """``df`` with the columns that ``scores`` holds for its ``keys``; NULL where it holds none."""
+    return df.withColumns(keys).join(scores, list(keys), "left").drop(*keys)
 
 
-# --- table operators -----------------------------------------------------------------
+def _graded_means(df: DataFrame, lexicon: DataFrame, intensifiers: DataFrame, text: str) -> DataFrame:
+    """``_text`` and ``_graded``, the mean of its hits, of each distinct text with hits."""
+    rows = df.select(text, _text_key(text).alias("_text"), F.monotonically_increasing_id().alias("_row"))
+    hits = graded_hit_rows(rows, ["_text", "_row"], lexicon, intensifiers, text)
+    # Each row's hits are averaged on their own, so that repeated texts don't change how a mean is rounded.
+    means = hits.groupBy("_text", "_row").agg(F.avg("v").alias("_graded"))
+    return means.groupBy("_text").agg(F.max("_graded").alias("_graded"))
+
+
+def _graded_score(text: str) -> Column:
+    return F.when(has_text(text), F.coalesce("_graded", F.lit(0.0)))
+
+
+def _language_signs(df: DataFrame, lexicon: DataFrame, stop_words: DataFrame, text: str) -> DataFrame:
+    """``_text``, ``_found`` (its language) and ``_signed`` (mean sign of that language's hits) of each text with stop words."""
+    toks = _words(df, text)
+    listed = stop_words.select("word", "lang").distinct().withColumn("stop", F.lit(1))
+    signs = lexicon.where(F.col("polarity") != 0).dropDuplicates(["word", "lang"]).select("word", "lang", F.signum("polarity").alias("sign"))
+    counts = toks.join(listed.join(signs, ["word", "lang"], "full"), "word").groupBy("_text", "lang").agg(
+        F.count("stop").alias("stops"), F.avg("sign").alias("mean")
+    )
+    best = F.min(F.struct(-F.col("stops"), "lang", "mean"))
+    return counts.where("stops > 0").groupBy("_text").agg(best.alias("_b")).select("_text", F.col("_b.lang").alias("_found"), F.col("_b.mean").alias("_signed"))
+
 
 def with_review_polarity(
     df: DataFrame, lexicon: DataFrame, intensifiers: DataFrame, text: str = "review_text", out: str = "polarity"
@@ -223,34 +107,17 @@ def with_review_polarity(
     intensifier) divides by the intensity instead and multiplies by -0.5; a ``!``
     right after multiplies by 1.25.  Hits are clamped to [-1, 1] and averaged.
     """
-    if _fits(lexicon) and _fits(intensifiers):
-        return (
-            df.withColumns(
-                {
-                    "_toks": word_and_bang_tokens(text),
-                    "_lex": english_lexicon_map(lexicon),
-                    "_int": intensifier_map(intensifiers),
-                }
-            )
-            .withColumn("_hits", graded_hits(F.col("_toks"), F.col("_lex"), F.col("_int")))
-            .withColumn(out, mean_of_hits(F.col(text), F.col("_hits")))
-            .drop("_toks", "_lex", "_int", "_hits")
-        )
-    return _graded_by_join(df, text, lexicon, intensifiers, out)
+    scored = _add_scores(df, _graded_means(df, lexicon, intensifiers, text), {"_text": _text_key(text)})
+    return scored.withColumn(out, _graded_score(text)).drop("_graded")
 
 
 def with_language(df: DataFrame, stop_words: DataFrame, text: str = "review_text", out: str = "lang") -> DataFrame:
-    """Add the language whose stop words the text uses most (ties to the smallest code)."""
-    if _fits(stop_words):
-        langs = stop_word_languages(F.col("_toks"), F.col("_sw"))
-        return (
-            df.withColumns({"_toks": word_tokens(text), "_sw": stop_word_map(stop_words)})
-            .withColumn("_langs", langs)
-            .drop("_toks", "_sw")
-            .withColumn(out, detected_language_expr(F.col(text), F.col("_langs")))
-            .drop("_langs")
-        )
-    return _language_by_join(df, text, stop_words, out)
+    """Add the language whose stop words the text uses most (ties to the smallest code); NULL if it uses none."""
+    toks = _words(df, text)
+    listed = stop_words.select("word", F.col("lang").alias("_lang")).distinct()
+    counts = toks.join(listed, "word").groupBy("_text", "_lang").agg(F.count("*").alias("n"))
+    best = counts.groupBy("_text").agg(F.min(F.struct(-F.col("n"), "_lang"))["_lang"].alias("_found"))
+    return _add_scores(df, best, {"_text": _text_key(text)}).withColumn(out, F.col("_found")).drop("_found")
 
 
 def with_sign_polarity(
@@ -263,20 +130,33 @@ def with_sign_polarity(
 ) -> DataFrame:
     """Add the mean sign (+1/-1) of lexicon hits in the row's own language.
 
-    No negation, intensifier or ``!`` rule.  NULL or "" text, a NULL language or
-    no hit give ``no_hit`` (NULL by default; with 0.0 a fallback scorer would
-    never be consulted for such text).
+    No negation, intensifier or ``!`` rule.  A text without a hit or a language gets ``no_hit`` (NULL by default; with 0.0
+    a fallback scorer would never be consulted for it).  NULL and "" texts always give NULL.
     """
-    if _fits(lexicon):
-        hits = sign_hits(F.col(text), F.col(lang), F.col("_signs"))
-        return (
-            df.withColumn("_signs", lexicon_sign_map(lexicon))
-            .withColumn("_hits", hits)
-            .drop("_signs")
-            .withColumn(out, sign_polarity_expr(F.col(text), F.col(lang), F.col("_hits"), no_hit))
-            .drop("_hits")
-        )
-    return _signs_by_join(df, text, lang, lexicon, out, no_hit)
+    toks = _words(df.withColumn("_lang", F.col(lang)), text, "_lang")
+    signs = lexicon.where(F.col("polarity") != 0).dropDuplicates(["lang", "word"])
+    signs = signs.select(F.col("lang").alias("_lang"), "word", F.signum("polarity").alias("sign"))
+    means = toks.join(signs, ["_lang", "word"]).groupBy("_text", "_lang").agg(F.avg("sign").alias("_mean"))
+    scored = _add_scores(df, means, {"_text": _text_key(text), "_lang": F.col(lang)})
+    return scored.withColumn(out, F.when(has_text(text), F.coalesce("_mean", F.lit(no_hit).cast("double")))).drop("_mean")
+
+
+def with_multilingual_polarity(
+    df: DataFrame, lexicon: DataFrame, stop_words: DataFrame, text: str = "review_text", lang: str = "lang", out: str = "polarity"
+) -> DataFrame:
+    """:func:`with_language` and :func:`with_sign_polarity` in one pass over the words."""
+    scored = _add_scores(df, _language_signs(df, lexicon, stop_words, text), {"_text": _text_key(text)})
+    return scored.withColumns({lang: F.col("_found"), out: F.col("_signed")}).drop("_found", "_signed")
+
+
+def with_both_scores(
+    df: DataFrame, lexicon: DataFrame, intensifiers: DataFrame, stop_words: DataFrame, text: str = "review_text"
+) -> DataFrame:
+    """Add ``sign_polarity`` in the detected language and ``graded_polarity`` by the English rules."""
+    signs = _language_signs(df, lexicon, stop_words, text).drop("_found")
+    scores = signs.join(_graded_means(df, lexicon, intensifiers, text), "_text", "full")
+    scored = _add_scores(df, scores, {"_text": _text_key(text)})
+    return scored.withColumns({"sign_polarity": F.col("_signed"), "graded_polarity": _graded_score(text)}).drop("_signed", "_graded")
 
 
 def route_translation(
@@ -338,44 +218,6 @@ def smoothed_sentiment(rollup: DataFrame) -> DataFrame:
     ).drop("_priors")
 
 
-def _neighbour_tokens(toks: Column) -> Column:
-    """Array of (tok, prev, prev2, next) structs built from shifted copies of ``toks`` (a column reference)."""
-    n = F.size(toks)
-    empty = F.array(F.lit(""))
-    prev = F.concat(empty, F.slice(toks, 1, F.greatest(n - 1, F.lit(0))))
-    prev2 = F.concat(empty, empty, F.slice(toks, 1, F.greatest(n - 2, F.lit(0))))
-    nxt = F.concat(F.slice(toks, 2, F.greatest(n - 1, F.lit(0))), empty)
-    return F.arrays_zip(toks.alias("tok"), prev.alias("prev"), prev2.alias("prev2"), nxt.alias("next"))
-
-
-def graded_hit_rows(df: DataFrame, keys: list[str], lexicon: DataFrame, intensifiers: DataFrame, text: str = "review_text") -> DataFrame:
-    """One row per lexicon hit: ``keys`` plus the hit's value ``v`` under the graded rules.
-
-    Tokens are exploded with their neighbours and joined to the English
-    lexicon and the intensifiers; both lists are broadcast when they fit the
-    lookup bound, else joined by shuffle.  Everything stays in generated code.
-    """
-    tokenized = df.select(*keys, word_and_bang_tokens(text).alias("_toks"))
-    toks = tokenized.select(*keys, F.explode(_neighbour_tokens(F.col("_toks"))).alias("t")).select(
-        *keys, "t.tok", "t.prev", "t.prev2", "t.next"
-    )
-    lex = lexicon.where(F.col("lang") == "en").select(F.col("word").alias("tok"), "polarity").dropDuplicates(["tok"])
-    ints = intensifiers.select(F.col("word").alias("prev"), "intensity").dropDuplicates(["prev"])
-    lex = F.broadcast(lex) if _fits(lexicon) else lex
-    ints = F.broadcast(ints) if _fits(intensifiers) else ints
-    hits = toks.join(lex, "tok").join(ints, "prev", "left")
-    inten, hit = F.col("intensity"), F.col("polarity")
-    negated = F.when(inten.isNotNull(), _is_negator(F.col("prev2"))).otherwise(_is_negator(F.col("prev")))
-    scaled = (
-        F.when(inten.isNull() & ~negated, hit)
-        .when(inten.isNull(), hit * -0.5)
-        .when(~negated, hit * inten)
-        .otherwise(hit / inten * -0.5)
-    )
-    shouted = F.when(F.col("next") == "!", scaled * 1.25).otherwise(scaled)
-    return hits.select(*keys, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), shouted)).alias("v"))
-
-
 def company_sentiment(reviews: DataFrame, lexicon: DataFrame, intensifiers: DataFrame) -> DataFrame:
     """Graded polarity of each review with text, rolled up and smoothed per company.
 
@@ -402,15 +244,17 @@ def company_sentiment(reviews: DataFrame, lexicon: DataFrame, intensifiers: Data
 def company_sentiment_combined(
     reviews: DataFrame, translations: DataFrame, lexicon: DataFrame, intensifiers: DataFrame, stop_words: DataFrame
 ) -> DataFrame:
-    """Both scorers: sign-based score in the detected language, else graded score of the English text."""
+    """Both scorers: sign-based score in the detected language, else graded score of the English text.
+
+    Only texts without a sign-based score are translated and graded.
+    """
     texts = reviews.where(has_text("review_text") & F.col("google_id").isNotNull()).select(
         "google_id", "review_id", "review_text"
     )
-    tagged = with_language(texts, stop_words)
-    signed = with_sign_polarity(tagged, lexicon, out="signed")
-    routed = route_translation(signed, translations)
-    graded = with_review_polarity(routed, lexicon, intensifiers, text="text_en", out="graded")
-    scored = graded.withColumn("score", F.coalesce("signed", "graded"))
+    signed = materialize(with_multilingual_polarity(texts, lexicon, stop_words, out="score"), "signed")
+    unsigned = route_translation(signed.where("score is null"), translations).drop("score")
+    graded = with_review_polarity(unsigned, lexicon, intensifiers, text="text_en", out="score")
+    scored = signed.where("score is not null").select("google_id", "score").unionByName(graded.select("google_id", "score"))
     return smoothed_sentiment(score_rollup(scored, "score")).select(
         "google_id", "avg_sentiment_score", "num_evaluations", "sentiment_average"
     )

@@ -240,16 +240,13 @@ def detect_language(spark: SparkSession, sf_dir: str) -> DataFrame:
 def multilingual_polarity(spark: SparkSession, sf_dir: str) -> DataFrame:
     lexicon, _, stop_words = _word_lists(spark, sf_dir)
     reviews = read_table(spark, sf_dir, T.REVIEWS).select("review_id", "review_text")
-    tagged = sentiment.with_language(reviews, stop_words)
-    return sentiment.with_sign_polarity(tagged, lexicon).select("review_id", "lang", "polarity")
+    return sentiment.with_multilingual_polarity(reviews, lexicon, stop_words).select("review_id", "lang", "polarity")
 
 
 def _both_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     lexicon, intensifiers, stop_words = _word_lists(spark, sf_dir)
     reviews = read_table(spark, sf_dir, T.REVIEWS).select("review_id", "google_id", "review_text")
-    tagged = sentiment.with_language(reviews, stop_words)
-    signed = sentiment.with_sign_polarity(tagged, lexicon, out="sign_polarity")
-    return sentiment.with_review_polarity(signed, lexicon, intensifiers, out="graded_polarity")
+    return sentiment.with_both_scores(reviews, lexicon, intensifiers, stop_words)
 
 
 def fallback_score(spark: SparkSession, sf_dir: str) -> DataFrame:

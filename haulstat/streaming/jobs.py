@@ -25,12 +25,11 @@ from haulstat.operators.history import earliest_per_key
 from haulstat.sources.tables import read_if_present
 
 
-def _replace_each_batch(result: DataFrame, output: str, checkpoint: str, finish=None) -> None:
+def _replace_each_batch(result: DataFrame, output: str, checkpoint: str) -> None:
     """Write the complete result of every micro-batch over ``output``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        frame = finish(batch) if finish else batch
-        frame.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(output)
 
     q = (
         result.writeStream.outputMode("complete")
@@ -55,12 +54,25 @@ def review_stream_rollup(reviews: DataFrame, output: str, checkpoint: str) -> Da
 def review_stream_sentiment(
     reviews: DataFrame, lexicon: DataFrame, intensifiers: DataFrame, output: str, checkpoint: str
 ) -> DataFrame:
-    """Per company sum and count of graded polarities as state; smoothed with the current priors each batch."""
-    texts = reviews.where(has_text("review_text") & F.col("google_id").isNotNull()).select("google_id", "review_text")
-    scored = sentiment.with_review_polarity(texts, lexicon, intensifiers)
-    state = scored.groupBy("google_id").agg(F.avg("polarity").alias("avg_sentiment_score"), F.count("polarity").alias("num_evaluations"))
-    _replace_each_batch(state, output, checkpoint, finish=sentiment.smoothed_sentiment)
-    return reviews.sparkSession.read.parquet(output)
+    """Graded polarity of arriving reviews, summed per company and smoothed with the current priors after each batch.
+
+    Every micro-batch is scored once and stored as sums per company under ``<output>/sums``, in a partition that a repeat
+    of the batch replaces.  ``<output>/companies`` holds the result.
+    """
+    spark, sums, companies = reviews.sparkSession, f"{output}/sums", f"{output}/companies"
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        texts = batch.where(has_text("review_text") & F.col("google_id").isNotNull()).select("google_id", "review_text")
+        scored = sentiment.with_review_polarity(texts, lexicon, intensifiers)
+        added = scored.groupBy("google_id").agg(F.sum("polarity").alias("total"), F.count("polarity").alias("scored"))
+        added.write.mode("overwrite").parquet(f"{sums}/batch={batch_id}")
+        stored = spark.read.schema("google_id string, total double, scored long").parquet(sums).groupBy("google_id")
+        means = stored.agg((F.sum("total") / F.sum("scored")).alias("avg_sentiment_score"), F.sum("scored").alias("num_evaluations"))
+        sentiment.smoothed_sentiment(means).write.mode("overwrite").parquet(companies)
+
+    query = reviews.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return spark.read.parquet(companies)
 
 
 def review_daily_counts(reviews: DataFrame, output: str, checkpoint: str) -> DataFrame:

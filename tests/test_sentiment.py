@@ -135,15 +135,39 @@ def test_graded_matches_python_on_real_reviews(spark, folder):
         assert (a is None and b is None) or a == pytest.approx(b, abs=1e-9)
 
 
-def test_join_path_matches_map_path(spark, sf001, monkeypatch):
-    fast = {(r.review_id, r.polarity) for r in Q.review_polarity(spark, sf001).collect()}
-    fast_lang = {(r.review_id, r.lang, r.polarity) for r in Q.multilingual_polarity(spark, sf001).collect()}
-    monkeypatch.setattr(sentiment, "MAX_LOOKUP_ENTRIES", 1)
-    slow = {(r.review_id, r.polarity) for r in Q.review_polarity(spark, sf001).collect()}
-    slow_lang = {(r.review_id, r.lang, r.polarity) for r in Q.multilingual_polarity(spark, sf001).collect()}
-    rnd = lambda s: {tuple(round(x, 9) if isinstance(x, float) else x for x in t) for t in s}
-    assert rnd(fast) == rnd(slow)
-    assert rnd(fast_lang) == rnd(slow_lang)
+def test_word_lists_of_any_size_give_the_same_scores(spark, tables):
+    """Longer lists, joined by shuffle instead of broadcast, change no score."""
+    lex, ints, sw, reviews = tables
+    filler = spark.range(20_000).select(F.concat(F.lit("filler"), "id").alias("word"))  # words that no review holds
+    long_lex = lex.unionByName(filler.select(F.lit("en").alias("lang"), "word", F.lit(0.5).alias("polarity")))
+    long_ints = ints.unionByName(filler.select("word", F.lit(2.0).alias("intensity")))
+    long_sw = sw.unionByName(filler.select(F.lit("en").alias("lang"), "word"))
+
+    def scores(lexicon, intensifiers, stop_words):
+        tagged = sentiment.with_language(reviews, stop_words)
+        signed = sentiment.with_sign_polarity(tagged, lexicon, out="signed", no_hit=0.25)
+        graded = sentiment.with_review_polarity(signed, lexicon, intensifiers, out="graded")
+        return {r.review_id: (r.lang, r.signed, r.graded and round(r.graded, 12)) for r in graded.collect()}
+
+    short = scores(lex, ints, sw)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert scores(long_lex, long_ints, long_sw) == short
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert short["r4"] == short["r5"] == (None, None, None)
+    assert short["r8"] == (None, 0.25, 0.0) and short["r3"][0] == "en"
+
+
+def test_one_pass_gives_the_scores_of_separate_passes(tables):
+    lex, ints, sw, reviews = tables
+    apart = sentiment.with_sign_polarity(sentiment.with_language(reviews, sw), lex, out="sign_polarity")
+    apart = sentiment.with_review_polarity(apart, lex, ints, out="graded_polarity")
+    columns = ["review_id", "sign_polarity", "graded_polarity"]
+    together = sentiment.with_both_scores(reviews, lex, ints, sw).select(columns)
+    assert sorted(map(str, together.collect())) == sorted(map(str, apart.select(columns).collect()))
+    assert {r.review_id: r.sign_polarity for r in together.collect()}["r6"] == 1.0
 
 
 def _python_tokens(text):
