@@ -63,7 +63,8 @@ def _text_key(text: str) -> Column:
 def _words(df: DataFrame, text: str, *keys: str) -> DataFrame:
     """One row per word: ``_text``, ``keys`` and ``word``.  The digest is taken before the words part, once for each text."""
     texts = df.select(_text_key(text).alias("_text"), *keys, word_tokens(text).alias("_words"))
-    return texts.select("_text", *keys, F.explode("_words").alias("word"))
+    # A plain explode would tokenize each text again, to filter out those without words.
+    return texts.select("_text", *keys, F.explode_outer("_words").alias("word"))
 
 
 def _add_scores(df: DataFrame, scores: DataFrame, keys: dict[str, Column]) -> DataFrame:
@@ -89,7 +90,7 @@ def _language_signs(df: DataFrame, lexicon: DataFrame, stop_words: DataFrame, te
     toks = _words(df, text)
     listed = stop_words.select("word", "lang").distinct().withColumn("stop", F.lit(1))
     signs = lexicon.where(F.col("polarity") != 0).dropDuplicates(["word", "lang"]).select("word", "lang", F.signum("polarity").alias("sign"))
-    counts = toks.join(listed.join(signs, ["word", "lang"], "full"), "word").groupBy("_text", "lang").agg(
+    counts = toks.join(listed.unionByName(signs, allowMissingColumns=True), "word").groupBy("_text", "lang").agg(
         F.count("stop").alias("stops"), F.avg("sign").alias("mean")
     )
     best = F.min(F.struct(-F.col("stops"), "lang", "mean"))
