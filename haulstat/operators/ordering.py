@@ -55,13 +55,13 @@ def with_rank(df: DataFrame, value: Column, groups: Sequence[str] = (), name: st
     ties = placed.where(F.col("_value").isNotNull()).groupBy(*keys, "_value").agg(F.min("_place").alias("_first"))
     if groups:
         starts = ties.groupBy(*keys).agg(F.min("_first").alias("_start"))
-        ties = _join_same(ties, starts, keys).withColumn("_first", F.col("_first") - F.col("_start") + 1)
-    ranked = _join_same(placed, ties.select(*keys, "_value", "_first"), [*keys, "_value"], "left")
+        ties = join_same(ties, starts, keys).withColumn("_first", F.col("_first") - F.col("_start") + 1)
+    ranked = join_same(placed, ties.select(*keys, "_value", "_first"), [*keys, "_value"], "left")
     kept = [F.col("_row")[c].alias(c) for c in df.columns if c != name]
     return ranked.select(*kept, F.col("_first").cast("int").alias(name))
 
 
-def _join_same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL; the keys come from ``left``."""
     renamed = right.withColumnsRenamed({k: f"{k}_other" for k in keys})
     condition = [F.col(k).eqNullSafe(F.col(f"{k}_other")) for k in keys]

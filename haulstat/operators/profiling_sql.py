@@ -182,6 +182,30 @@ SELECT c.review_rating, c.term, c.reviews, c.reviews / s.size AS share,
 FROM counted c JOIN sizes s USING (review_rating)
 """
 
+CONSOLIDATED_THEME_TREND_SQL = r"""
+WITH latest AS (
+       SELECT * FROM customer_reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY scraped_at DESC) = 1),
+     used AS (
+       SELECT review_id AS id, CAST(date_trunc('quarter', review_datetime_utc AT TIME ZONE 'UTC') AS DATE) AS quarter, review_text AS body
+       FROM latest WHERE review_rating IN (1, 2) AND review_text <> ''),
+     phrases AS (SELECT id, quarter, unnest(string_split_regex(body, '[^\p{L}''\s\p{Z}]+')) AS phrase FROM used),
+     listed AS (
+       SELECT id, quarter, list_transform(list_filter(string_split_regex(phrase, '[\s\p{Z}]+'), lambda w: w <> ''), lambda w: lower(w)) AS words FROM phrases),
+     placed AS (SELECT id, quarter, words, unnest(range(1, len(words) + 1)) AS i FROM listed),
+     pairs AS (SELECT id, quarter, words[i] AS word, words[i + 1] AS following FROM placed),
+     kept AS (SELECT word FROM (SELECT DISTINCT word FROM pairs) w WHERE length(word) > 1 AND word NOT IN (SELECT lower(word) FROM stop_words)),
+     terms AS (
+       SELECT DISTINCT id, quarter, word AS term FROM pairs WHERE word IN (FROM kept)
+       UNION ALL
+       SELECT DISTINCT id, quarter, word || ' ' || following FROM pairs WHERE word IN (FROM kept) AND following IN (FROM kept)),
+     counted AS (SELECT quarter, term, count(*) AS reviews FROM terms GROUP BY 1, 2),
+     sizes AS (SELECT quarter, count(*) AS size FROM used GROUP BY 1)
+SELECT c.quarter, c.term, c.reviews, c.reviews / s.size AS share, coalesce(b.reviews, 0) / sb.size AS share_before
+FROM counted c JOIN sizes s ON s.quarter = c.quarter
+LEFT JOIN sizes sb ON sb.quarter = c.quarter - INTERVAL 3 MONTH
+LEFT JOIN counted b ON b.quarter = c.quarter - INTERVAL 3 MONTH AND b.term = c.term
+"""
+
 
 def _outcomes(table: str, key: str, parent: str) -> str:
     """Outcomes of one table's rows; copies of a whole row beyond the first are repeats."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulstat.functions.numeric import utc_day
 from haulstat.functions.text import has_text
 from haulstat.operators.history import latest_per_key
 
@@ -56,3 +57,29 @@ def rating_themes(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     shares = kept_terms(counted.where("term is not null"), stop_words).join(sizes, "review_rating")
     share = F.col("reviews") / F.col("rating_size")
     return shares.select("review_rating", "term", "reviews", share.alias("share"), (share / (F.col("everywhere") / F.col("all_size"))).alias("lift"))
+
+
+def theme_trend(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """For each UTC quarter and term: ``reviews`` with 1 or 2 stars that hold it, their ``share``, and the share a quarter before.
+
+    A share above ``share_before`` marks a growing theme.  A term that the quarter before lacks had a share of 0; without any such
+    review in the quarter before it is NULL.  Each review counts once, by its latest scrape, if it has text and a time.
+    """
+    columns = ["review_id", "scraped_at", "review_rating", "review_text", "review_datetime_utc"]
+    current = latest_per_key(reviews.select(*columns), "review_id", "scraped_at")
+    used = current.where(F.col("review_rating").isin(1, 2) & has_text("review_text") & F.col("review_datetime_utc").isNotNull())
+    # A null term stands for the review itself, so one pass counts terms and reviews.
+    every = F.explode(F.concat(F.array(F.lit(None).cast("string")), text_terms("review_text"))).alias("term")
+    counted = used.select(F.trunc(utc_day("review_datetime_utc"), "quarter").alias("quarter"), every).groupBy("quarter", "term").agg(F.count("*").alias("reviews"))
+    by_quarter = Window.partitionBy("term").orderBy("quarter")  # a row for each quarter
+    follows = F.lag("quarter").over(by_quarter) == F.add_months("quarter", -3)
+    counted = counted.withColumn("before", F.when(follows, F.lag("reviews").over(by_quarter)))
+    sizes = counted.where("term is null").select("quarter", F.col("reviews").alias("size"), F.col("before").alias("size_before"))
+    shares = kept_terms(counted.where("term is not null"), stop_words).join(sizes, "quarter")
+    return shares.select(
+        "quarter",
+        "term",
+        "reviews",
+        (F.col("reviews") / F.col("size")).alias("share"),
+        (F.coalesce("before", F.lit(0)) / F.col("size_before")).alias("share_before"),
+    )

@@ -534,3 +534,40 @@ def validated_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the source tables into clean and quarantined rows under ``<warehouse>/haulstat/validated``."""
     tables = {name: read_table(spark, sf_dir, name) for name in T.SOURCE_TABLES}
     return validation.validated_load(tables, f"{output_root(spark)}/validated")
+
+
+# --- places, carriers' records and suspicious reviews ---------------------------------
+
+from haulstat.operators import carriers, localities, planted  # noqa: E402
+
+
+def standardized_localities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return localities.standardized_localities(read_table(spark, sf_dir, T.PROFILES))
+
+
+def locality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return localities.locality_report(standardized_localities(spark, sf_dir), ranking_table(spark, sf_dir), review_dedup(spark, sf_dir))
+
+
+def nearby_alternatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return localities.nearby_alternatives(read_table(spark, sf_dir, T.PROFILES), ranking_table(spark, sf_dir))
+
+
+def complaint_context(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return carriers.complaint_context(*(read_table(spark, sf_dir, name) for name in (T.COMPLAINTS, T.SNAPSHOTS, T.SAFETY)))
+
+
+def reincarnated_carriers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return carriers.reincarnated_carriers(*(read_table(spark, sf_dir, name) for name in (T.REGISTRY, T.SNAPSHOTS, T.COMPLAINTS)))
+
+
+def carrier_complaint_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return carriers.carrier_complaint_risk(*(read_table(spark, sf_dir, name) for name in (T.REGISTRY, T.SNAPSHOTS, T.SAFETY, T.COMPLAINTS)))
+
+
+def consolidated_theme_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return themes.theme_trend(read_table(spark, sf_dir, T.REVIEWS), read_table(spark, sf_dir, T.STOP_WORDS))
+
+
+def suspicious_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return planted.suspicious_reviews(read_table(spark, sf_dir, T.REVIEWS))
