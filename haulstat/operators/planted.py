@@ -14,7 +14,7 @@ SIGNS = ["copied_text", "busy_author", "five_star_run"]
 
 
 def suspicious_reviews(
-    reviews: DataFrame, *, min_words: int = 8, authors: int = 2, companies_a_day: int = 3, run: int = 5, times_usual: float = 5.0
+    reviews: DataFrame, *, min_words: int = 20, authors: int = 2, companies_a_day: int = 3, run: int = 5, times_usual: float = 5.0
 ) -> DataFrame:
     """Reviews with at least one sign of being planted, and how many ``signs`` each has.
 

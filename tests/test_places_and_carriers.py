@@ -130,7 +130,7 @@ def test_planted_reviews_are_flagged(spark):
     rows += [("low", "d", "v9", 1, None, NOON), ("gone", None, None, None, None, NOON)]
     schema = "review_id string, google_id string, author_id string, review_rating long, review_text string, review_datetime_utc timestamp"
     reviews = spark.createDataFrame(rows, schema).withColumn("scraped_at", F.col("review_datetime_utc"))
-    found = {r["review_id"]: [sign for sign in planted.SIGNS if r[sign]] for r in planted.suspicious_reviews(reviews.unionByName(reviews)).collect()}
+    found = {r["review_id"]: [sign for sign in planted.SIGNS if r[sign]] for r in planted.suspicious_reviews(reviews.unionByName(reviews), min_words=8).collect()}
     assert found == {
         **dict.fromkeys(["r1", "r2"], ["copied_text"]), **{f"busy{i}": ["busy_author"] for i in range(3)}, **{f"run{i}": ["five_star_run"] for i in range(6)}
     }
