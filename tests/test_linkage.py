@@ -179,3 +179,24 @@ def test_phone_links_come_first(spark, odd_dir, sf001):
         fuzzy = {(r.usdot_num, r.google_id) for r in Q.crosswalk_table(spark, base).collect() if r.usdot_num not in linked}
         found = Q.phone_and_fuzzy_crosswalk(spark, base).collect()
         assert sorted((r.usdot_num, r.google_id, r.method) for r in found) == sorted([(*p, "phone") for p in phone] + [(*p, "fuzzy") for p in fuzzy])
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_exact_join_stores_no_copies_of_keys(spark):
+    # Made-up keys, a tile each.
+    lefts = spark.createDataFrame([(f"{n} acme movers",) for n in range(9)], "lkey string")
+    rights = spark.createDataFrame([(f"{n} acme mover", f"g{n}", "m") for n in range(9)], "rkey string, gmin string, mmin string")
+    found = linkage._tiled_candidates(lefts, rights, 73, 1, 1)
+    plan = _plan(found)
+    assert "CartesianProduct" in plan and "Generate" not in plan
+    assert {(r.lkey, r.rkey) for r in found.where("score = 96").collect()} >= {(f"{n} acme movers", f"{n} acme mover") for n in range(9)}
+
+
+def test_few_pairs_are_scored(spark, sf001):
+    lefts = [r[0] for r in linkage.snapshot_keys(spark.read.parquet(f"{sf001}/carrier_snapshots.parquet")).select("sorted_key").distinct().collect()]
+    rights = [r[0] for r in linkage.profile_keys(spark.read.parquet(f"{sf001}/company_profiles.parquet")).select("sorted_key").distinct().collect()]
+    rows, _ = linkage.possible_pairs(lefts, rights, 73)
+    assert len(rows) < len(lefts) * len(rights) / 100
