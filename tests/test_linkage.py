@@ -200,3 +200,8 @@ def test_few_pairs_are_scored(spark, sf001):
     rights = [r[0] for r in linkage.profile_keys(spark.read.parquet(f"{sf001}/company_profiles.parquet")).select("sorted_key").distinct().collect()]
     rows, _ = linkage.possible_pairs(lefts, rights, 73)
     assert len(rows) < len(lefts) * len(rights) / 100
+
+
+def test_blocks_are_not_broadcast(spark):
+    keys = spark.createDataFrame([("acme movers",)], "lkey string")  # made up
+    assert "BroadcastHashJoin" not in _plan(linkage.similar_key_pairs(keys, keys.withColumnRenamed("lkey", "rkey")))
