@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulstat.functions.keys import spread_key
 from haulstat.functions.numeric import utc_day
 from haulstat.functions.text import word_tokens
 from haulstat.operators.history import latest_per_key
@@ -13,6 +14,13 @@ from haulstat.sources.session import materialize
 SIGNS = ["copied_text", "busy_author", "five_star_run"]
 
 
+def with_copied_text(rows: DataFrame, authors: int) -> DataFrame:
+    """Add ``copied_text``: true if at least so many ``authors`` share the row's ``wording``, else NULL; drops ``wording``."""
+    copied = rows.where("wording is not null").groupBy("wording").agg(F.count_distinct("author_id").alias("n"))
+    found = copied.where(F.col("n") >= authors).select("wording", F.lit(True).alias("copied_text"))
+    return rows.withColumn("wording", spread_key("wording", "review_id")).join(found, "wording", "left").drop("wording")
+
+
 def suspicious_reviews(
     reviews: DataFrame, *, min_words: int = 20, authors: int = 2, companies_a_day: int = 3, run: int = 5, times_usual: float = 5.0
 ) -> DataFrame:
@@ -38,14 +46,13 @@ def suspicious_reviews(
             F.when(F.size(words) >= min_words, F.sha2(F.array_join(words, " "), 256)).alias("wording"),
         )
     )
-    copied = rows.where("wording is not null").groupBy("wording").agg(F.count_distinct("author_id").alias("n"))
     busy = rows.where("author_id is not null and day is not null").groupBy("author_id", "day").agg(F.count_distinct("google_id").alias("n"))
     praise = rows.where("google_id is not null and day is not null and review_rating = 5")
     usual = praise.groupBy("google_id").agg((F.count("*") / (F.date_diff(F.max("day"), F.min("day")) + 1)).alias("a_day"))
     runs = praise.groupBy("google_id", "day").agg(F.count("*").alias("n")).where(F.col("n") >= run).join(usual, "google_id")
 
     flagged = (
-        rows.join(copied.where(F.col("n") >= authors).select("wording", F.lit(True).alias("copied_text")), "wording", "left")
+        with_copied_text(rows, authors)
         .join(busy.where(F.col("n") >= companies_a_day).select("author_id", "day", F.lit(True).alias("busy_author")), ["author_id", "day"], "left")
         .join(runs.where(F.col("n") > times_usual * F.col("a_day")).select("google_id", "day", F.lit(True).alias("in_run")), ["google_id", "day"], "left")
         .withColumn("five_star_run", F.col("in_run") & (F.col("review_rating") == 5))

@@ -150,3 +150,17 @@ def test_surges_alert_once_however_the_stream_is_cut(spark, tmp_path):
             stream = spark.readStream.schema(complaints.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
             alerts = surges.complaint_surge_alerts(stream, str(tmp_path / f"out{size}"), str(tmp_path / f"log{size}"))
             assert sorted(rows_of_df(alerts.select("complaint_id", "first_filed_at"))) == sorted((i, t.isoformat()) for i, t in expected)
+
+
+def test_reviews_with_short_texts_spread_over_tasks(spark):
+    rows = spark.range(4000).select(F.col("id").cast("string").alias("review_id"), F.lit("a").alias("author_id"), F.lit(None).cast("string").alias("wording"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        sizes = [r["count"] for r in planted.with_copied_text(rows, 2).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 4000 and max(sizes) < 1000
