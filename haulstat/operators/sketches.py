@@ -1,7 +1,7 @@
 """Approximate aggregates: per-group distinct counts and heavy hitters.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation: a fixed-size sketch per group, merged map-side.
+* Distinct counts use HyperLogLog sketches with a 1% relative standard deviation, merged map-side.  A sketch grows
+  with its group up to a fixed size, so that many small groups take little memory.
 * Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), built per task and merged, whose counts
   are off by at most a fixed share of the rows.
 """
@@ -17,10 +17,14 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct_per_group(df: DataFrame, key: str, columns: dict[str, str], rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per non-null ``key``: HyperLogLog++ estimates of distinct values, ``{output name: column}``."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        *[F.approx_count_distinct(col, rsd).alias(name) for name, col in columns.items()]
-    )
+    """Per non-null ``key``: HyperLogLog estimates of distinct non-null values, ``{output name: column}``."""
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+
+    def estimate(col: str):
+        # Hashed first, because a sketch leaves out empty text.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(col).isNotNull(), F.xxhash64(col)), size))
+
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*[estimate(col).alias(name) for name, col in columns.items()])
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, error: float = 0.005, capacity: int | None = None) -> DataFrame:

@@ -154,3 +154,12 @@ def test_response_latency(spark, folder):
         assert (r.reviews, r.late_reviews) == (n, late)
         assert r.max_delay_days == pytest.approx(mx, abs=1e-6)
         assert mn - 1e-6 <= r.median_delay_days <= r.p90_delay_days <= mx + 1e-6
+
+
+def test_distinct_counts_of_small_groups_are_exact(spark):
+    from haulstat.operators.sketches import approx_distinct_per_group
+
+    # Made-up groups of 150 values, one of them empty text, and a NULL.
+    rows = spark.range(300 * 151).selectExpr("id div 151 as k", "case id % 151 when 0 then '' when 1 then null else concat('v', id) end as v")
+    counts = approx_distinct_per_group(rows, "k", {"n": "v"})
+    assert counts.count() == 300 and counts.where("n <> 150").count() == 0
