@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulstat.functions.keys import spread_key
 from haulstat.functions.numeric import bayesian_average
 from haulstat.functions.text import has_text, word_and_bang_tokens, word_tokens
 from haulstat.sources.session import materialize
@@ -69,6 +70,7 @@ def _words(df: DataFrame, text: str, *keys: str) -> DataFrame:
 
 def _add_scores(df: DataFrame, scores: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """``df`` with the columns that ``scores`` holds for its ``keys``; NULL where it holds none."""
+    keys = keys | {"_text": spread_key(keys["_text"], F.struct("*"))}
     return df.withColumns(keys).join(scores, list(keys), "left").drop(*keys)
 
 

@@ -219,3 +219,20 @@ def test_language_and_signs_match_python(spark, folder):
     for a, b in zip(want, got):
         assert a[:2] == b[:2]
         assert (a[2] is None and b[2] is None) or a[2] == pytest.approx(b[2], abs=1e-12)
+
+
+def test_reviews_without_text_spread_over_tasks(spark):
+    lexicon = spark.createDataFrame(LEXICON, "lang string, word string, polarity double")
+    intensifiers = spark.createDataFrame(INTENSIFIERS, "word string, intensity double")
+    reviews = spark.range(4000).select(F.col("id").cast("string").alias("review_id"), F.lit(None).cast("string").alias("review_text"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        scored = sentiment.with_review_polarity(reviews, lexicon, intensifiers)
+        sizes = [r["count"] for r in scored.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 4000 and max(sizes) < 1000
