@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haulstat.functions.lcs import lcs_matrix, lcs_pairs, lcs_selected, ratio_scores, shared_characters, token_sort_scores
+from haulstat.functions.lcs import lcs_matrix, lcs_pairs, lcs_selected, ratio_scores, shared_characters, short_lcs_matrix, token_sort_scores
 from haulstat.operators import cleaning, linkage
 from haulstat.plans import queries as Q
 
@@ -154,6 +154,18 @@ def test_shared_characters_leave_out_no_match(sf001, spark):
     assert lcs_selected(lefts, rights, rows, cols).tolist() == lengths[rows, cols].tolist()
 
 
+def test_many_digits_leave_out_no_match():
+    # Made-up keys: numbers of 20 to 70 digits, some edited at their end.
+    rng = np.random.default_rng(5)
+    numbers = ["".join(rng.choice(list("0123456789"), rng.integers(20, 70))) for _ in range(60)]
+    lefts = [f"{n} acme movers" for n in numbers]
+    rights = [f"{n[:-9]} movers of acme" for n in numbers]
+    assert short_lcs_matrix(numbers, numbers, 100).tolist() == lcs_matrix([n[:32] for n in numbers], [n[:32] for n in numbers]).tolist()
+    sizes = [np.array(list(map(len, keys))) for keys in (lefts, rights)]
+    matches = set(zip(*np.nonzero(ratio_scores(lcs_matrix(lefts, rights), sizes[0][:, None], sizes[1][None, :]) >= 73)))
+    assert len(matches) >= 30 and matches <= set(zip(*linkage.possible_pairs(lefts, rights, 73)))
+
+
 def test_candidates_stay_level_as_tables_grow(spark, sf001):
     from .conftest import data_dir
 
