@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulstat.functions.numeric import utc_day
 from haulstat.functions.text import has_text
 from haulstat.operators.history import latest_per_key
+from haulstat.sources.session import materialize
 
 # What separates phrases: anything but letters, apostrophes and white space.
 PHRASE_GAP = r"(?U)[^\p{L}'\s]+"
@@ -18,14 +19,15 @@ def text_terms(text: str) -> Column:
     """Distinct lower-cased words of a text, and distinct pairs of words with only white space between, joined by a space."""
 
     def words(phrase: Column) -> Column:
-        return F.filter(F.transform(F.split(phrase, WHITE_SPACE), F.lower), lambda word: word != "")
+        return F.array_remove(F.split(F.lower(phrase), WHITE_SPACE), "")
 
     def pairs(phrase: Column) -> Column:
         following = F.slice(phrase, 2, F.greatest(F.size(phrase) - 1, F.lit(0)))
-        return F.filter(F.zip_with(phrase, following, lambda left, right: F.concat(left, F.lit(" "), right)), lambda pair: pair.isNotNull())
+        return F.zip_with(phrase, following, lambda left, right: F.concat(left, F.lit(" "), right))  # NULL for the last word
 
     phrases = F.transform(F.split(text, PHRASE_GAP), words)
-    return F.array_distinct(F.concat(F.flatten(phrases), F.flatten(F.transform(phrases, pairs))))
+    every = F.concat(F.flatten(phrases), F.flatten(F.transform(phrases, pairs)))
+    return F.array_except(every, F.array(F.lit(None).cast("string")))
 
 
 def kept_terms(counted: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -50,7 +52,8 @@ def rating_themes(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
     # A null term stands for the review itself, so one pass counts terms and reviews.
     terms = used.select("review_rating", F.explode(F.concat(F.array(F.lit(None).cast("string")), text_terms("review_text"))).alias("term"))
-    counted = terms.groupBy("review_rating", "term").agg(F.count("*").alias("reviews"))
+    # Stored, since both the sizes and the shares read the counts: texts are taken apart once.
+    counted = materialize(terms.groupBy("review_rating", "term").agg(F.count("*").alias("reviews")), "themes")
     over_ratings = F.sum("reviews").over(Window.partitionBy("term"))  # a row for each rating
     counted = counted.withColumn("everywhere", over_ratings)
     sizes = counted.where("term is null").select("review_rating", F.col("reviews").alias("rating_size"), F.col("everywhere").alias("all_size"))
@@ -70,7 +73,8 @@ def theme_trend(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     used = current.where(F.col("review_rating").isin(1, 2) & has_text("review_text") & F.col("review_datetime_utc").isNotNull())
     # A null term stands for the review itself, so one pass counts terms and reviews.
     every = F.explode(F.concat(F.array(F.lit(None).cast("string")), text_terms("review_text"))).alias("term")
-    counted = used.select(F.trunc(utc_day("review_datetime_utc"), "quarter").alias("quarter"), every).groupBy("quarter", "term").agg(F.count("*").alias("reviews"))
+    terms = used.select(F.trunc(utc_day("review_datetime_utc"), "quarter").alias("quarter"), every)
+    counted = materialize(terms.groupBy("quarter", "term").agg(F.count("*").alias("reviews")), "themes")
     by_quarter = Window.partitionBy("term").orderBy("quarter")  # a row for each quarter
     follows = F.lag("quarter").over(by_quarter) == F.add_months("quarter", -3)
     counted = counted.withColumn("before", F.when(follows, F.lag("reviews").over(by_quarter)))

@@ -82,6 +82,16 @@ def test_a_long_text_has_its_terms(spark):
     assert {r["term"] for r in found} == {"word", "word word"}
 
 
+def test_themes_take_texts_apart_once(spark):
+    rows = spark.createDataFrame([("r", dt.datetime(2024, 1, 1), 1, "Rude crew", dt.datetime(2024, 1, 1))],  # made up
+                                 "review_id string, scraped_at timestamp, review_rating long, review_text string, review_datetime_utc timestamp")
+    stop_words = spark.createDataFrame([], "lang string, word string")
+    for query in (themes.rating_themes, themes.theme_trend):
+        found = query(rows, stop_words)
+        assert sorted(r["term"] for r in found.collect()) == ["crew", "rude", "rude crew"]
+        assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()  # reads stored counts only
+
+
 def test_consolidated_score_of_both_or_either(spark):
     profiles = spark.createDataFrame([(k, k, None, "x", EARLY) for k in "abcde"] + [("a", "new name", "Ohio", None, LATE)], PROFILE)
     ranking = spark.createDataFrame([("a", 4.5), ("a", 4.5), ("b", 4.0), ("c", None), ("d", None)], "google_id string, bayesian_average double")
